@@ -16,7 +16,6 @@ map task crosses the network, and Catalyst prunes every column the caller does n
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,11 +55,11 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates()
 
 
-@dataclass(frozen=True)
 class Model:
     """Lazy current model over the raw tables; each attribute is a DataFrame."""
 
-    raw: RawTables
+    def __init__(self, raw: RawTables):
+        self.raw = raw
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
-from orderlens.plans import customers, logistics, products, reports, sales
+from orderlens.plans import checks, customers, logistics, products, reports, sales
 
 AS_OF = "2025-01-01"
 
@@ -282,3 +282,57 @@ def shipper_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def carrier_delivery_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-carrier delivery performance and freight."""
     return logistics.carrier_delivery_times(load_model(spark, base_dir))
+
+
+# ------------------------------------------------------------------ validation and model tables
+
+
+def _raw(spark: SparkSession, base_dir: str):
+    from orderlens.sources.tables import read_raw_tables
+
+    return read_raw_tables(spark, base_dir)
+
+
+def check_required_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values in declared NOT NULL columns."""
+    return checks.check_required_values(_raw(spark, base_dir))
+
+
+def check_text_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text values over their declared length."""
+    return checks.check_text_lengths(_raw(spark, base_dir))
+
+
+def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated and null primary-key values."""
+    return checks.check_primary_keys(_raw(spark, base_dir))
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unresolved references per relation."""
+    return checks.orphan_references(_raw(spark, base_dir))
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name, type and fill count of every column."""
+    return checks.column_profiles(_raw(spark, base_dir))
+
+
+def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row and column counts of every table."""
+    return checks.table_shapes(_raw(spark, base_dir))
+
+
+def sales_orders_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order change feed merged to one current row per order."""
+    return checks.sales_orders_current(_raw(spark, base_dir))
+
+
+def customer_accounts_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer account versions merged to one current row per customer."""
+    return checks.customer_accounts_current(_raw(spark, base_dir))
+
+
+def order_lines_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines without replayed rows."""
+    return checks.order_lines_dedupe(_raw(spark, base_dir))

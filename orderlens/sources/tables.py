@@ -7,8 +7,6 @@ Catalyst prunes columns and pushes filters into the scan for every downstream qu
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,28 +138,56 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    return typed_table(df, SCHEMAS[name])
+    """Read one raw table with its declared schema (no schema inference from the files)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The raw order tables exactly as delivered (repeats, versions and blanks included)."""
+    """The raw order tables exactly as delivered (repeats, versions and blanks included).
+
+    Tables are read lazily, on first use, so a job only touches the files it needs. Build
+    from a folder with ``RawTables.from_folder`` or from ready frames with ``from_frames``.
+    """
+
+    def __init__(self, loader):
+        self._loader = loader
+        self._frames: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, base_dir: str) -> "RawTables":
+        return cls(lambda name: read_table(spark, base_dir, name))
 
-    order_lines: DataFrame
-    sales_orders: DataFrame
-    customer_accounts: DataFrame
-    product_catalog: DataFrame
-    product_suppliers: DataFrame
-    product_categories: DataFrame
-    staff_members: DataFrame
-    freight_carriers: DataFrame
+    @classmethod
+    def from_frames(cls, frames: dict[str, DataFrame]) -> "RawTables":
+        """Wrap given frames; missing tables are empty, every frame gets its declared schema."""
+        spark = next(iter(frames.values())).sparkSession
+
+        def load(name: str) -> DataFrame:
+            if name in frames:
+                return typed_table(frames[name], SCHEMAS[name])
+            return empty_table(spark, name)
+
+        return cls(load)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in MODEL_TABLES}
+        return {name: self.table(name) for name in MODEL_TABLES}
+
+    order_lines = property(lambda self: self.table("order_lines"))
+    sales_orders = property(lambda self: self.table("sales_orders"))
+    customer_accounts = property(lambda self: self.table("customer_accounts"))
+    product_catalog = property(lambda self: self.table("product_catalog"))
+    product_suppliers = property(lambda self: self.table("product_suppliers"))
+    product_categories = property(lambda self: self.table("product_categories"))
+    staff_members = property(lambda self: self.table("staff_members"))
+    freight_carriers = property(lambda self: self.table("freight_carriers"))
+    dump_lines = property(lambda self: self.table("dump_lines"))
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str) -> RawTables:
-    """Read the eight order tables from ``base_dir``; nothing is computed until an action."""
-    return RawTables(**{name: read_table(spark, base_dir, name) for name in MODEL_TABLES})
+    """The raw tables under ``base_dir``; each is read on first use."""
+    return RawTables.from_folder(spark, base_dir)
