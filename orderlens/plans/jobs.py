@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
-from orderlens.plans import checks, customers, logistics, products, reports, sales
+from orderlens.plans import checks, customers, dumps, logistics, products, reports, sales
 
 AS_OF = "2025-01-01"
 
@@ -336,3 +336,26 @@ def customer_accounts_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_lines_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines without replayed rows."""
     return checks.order_lines_dedupe(_raw(spark, base_dir))
+
+
+# ------------------------------------------------------------------ dump loads
+
+
+def load_dump_order_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order-detail rows from the dump text; failing lines quarantined elsewhere."""
+    return dumps.dump_order_details(_raw(spark, base_dir).dump_lines)
+
+
+def load_dump_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed customer rows from the dump text."""
+    return dumps.dump_customers(_raw(spark, base_dir).dump_lines)
+
+
+def load_dump_shippers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed shipper rows (shippers and shippers_tmp kept apart) from the dump text."""
+    return dumps.dump_shippers(_raw(spark, base_dir).dump_lines)
+
+
+def dump_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dump insert lines that cannot load, with the first failing check."""
+    return dumps.dump_rejects(_raw(spark, base_dir).dump_lines)
