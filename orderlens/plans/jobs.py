@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
-from orderlens.plans import checks, customers, dumps, logistics, products, reports, sales
+from orderlens.plans import (
+    approx, audit, checks, customers, dumps, logistics, products, reports, sales, staff,
+)
 
 AS_OF = "2025-01-01"
 
@@ -359,3 +361,41 @@ def load_dump_shippers(spark: SparkSession, base_dir: str) -> DataFrame:
 def dump_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dump insert lines that cannot load, with the first failing check."""
     return dumps.dump_rejects(_raw(spark, base_dir).dump_lines)
+
+
+# ------------------------------------------------------------------ staff, sketches, audit
+
+
+def staff_reporting_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every direct and indirect manager of each employee."""
+    return staff.staff_reporting_chain(load_model(spark, base_dir))
+
+
+def manager_team_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team size, orders and net of each staff member's whole team."""
+    return staff.manager_team_sales(load_model(spark, base_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
+    return approx.approx_distinct_customers_by_month(load_model(spark, base_dir))
+
+
+def approx_customer_spend_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate deciles of customer net spend."""
+    return approx.approx_customer_spend_percentiles(load_model(spark, base_dir))
+
+
+def approx_delivery_days_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to ship per carrier."""
+    return approx.approx_delivery_days_percentiles(load_model(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products selling at least one percent of all units."""
+    return approx.approx_top_products(load_model(spark, base_dir))
+
+
+def late_arrival_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows loaded more than a week after their order date, per table and month."""
+    return audit.late_arrival_audit(load_model(spark, base_dir))
