@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
 from orderlens.plans import (
-    approx, audit, checks, customers, dumps, logistics, products, reports, sales, staff,
+    approx, audit, checks, continuous, customers, dumps, logistics, products, reports, sales,
+    staff,
 )
+from orderlens.session import new_work_dir
 
 AS_OF = "2025-01-01"
 
@@ -399,3 +401,36 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_arrival_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows loaded more than a week after their order date, per table and month."""
     return audit.late_arrival_audit(load_model(spark, base_dir))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def order_lines_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the order lines into a stored table without replays."""
+    root = new_work_dir(spark, "order_lines_stream_ingest")
+    return continuous.run_order_lines_ingest(spark, base_dir, root)
+
+
+def sales_orders_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the order change feed into a current-orders table."""
+    root = new_work_dir(spark, "sales_orders_stream_upsert")
+    return continuous.run_sales_orders_upsert(spark, base_dir, root)
+
+
+def stream_kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running company totals over the streamed order lines."""
+    root = new_work_dir(spark, "stream_kpi_totals")
+    return continuous.run_kpi_totals(spark, base_dir, root)
+
+
+def stream_daily_net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales per order date from streamed lines and orders."""
+    root = new_work_dir(spark, "stream_daily_net_sales")
+    return continuous.run_daily_net_sales(spark, base_dir, root)
+
+
+def stream_customer_last_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's order count and latest order date from the streamed orders."""
+    root = new_work_dir(spark, "stream_customer_last_order")
+    return continuous.run_customer_last_order(spark, base_dir, root)
