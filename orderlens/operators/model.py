@@ -58,21 +58,34 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
 class Model:
     """Lazy current model over the raw tables; each attribute is a DataFrame."""
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, current: dict[str, DataFrame] | None = None):
+        """``current`` may hold already-built current tables (``order_lines_dedupe``,
+        ``sales_orders_current``, ``customer_accounts_current``), e.g. read back from
+        storage, so the model reuses them instead of deduplicating the raw tables again."""
         self.raw = raw
+        self.current = dict(current or {})
 
     @cached_property
     def lines(self) -> DataFrame:
+        if "order_lines_dedupe" in self.current:
+            return self.current["order_lines_dedupe"]
         return distinct_lines(self.raw.order_lines)
 
+    @cached_property
+    def raw_current_orders(self) -> DataFrame:
+        """The latest version of each order with every column as delivered."""
+        if "sales_orders_current" in self.current:
+            return self.current["sales_orders_current"]
+        return current_orders(self.raw.sales_orders)
+
     @cached_property
     def orders(self) -> DataFrame:
-        return current_orders(self.raw.sales_orders).withColumn(
-            "customer_id", clean_customer_id("customer_id")
-        )
+        return self.raw_current_orders.withColumn("customer_id", clean_customer_id("customer_id"))
 
     @cached_property
     def customers(self) -> DataFrame:
+        if "customer_accounts_current" in self.current:
+            return self.current["customer_accounts_current"]
         return current_customers(self.raw.customer_accounts)
 
     @property

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
 from orderlens.plans import (
-    approx, audit, checks, continuous, customers, dumps, logistics, products, reports, sales,
-    staff,
+    adhoc, approx, audit, checks, continuous, customers, dumps, logistics, products, refresh,
+    reports, sales, staff,
 )
-from orderlens.session import new_work_dir
+from orderlens.session import checkpoint_root, new_work_dir
 
 AS_OF = "2025-01-01"
 
@@ -434,3 +434,23 @@ def stream_customer_last_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's order count and latest order date from the streamed orders."""
     root = new_work_dir(spark, "stream_customer_last_order")
     return continuous.run_customer_last_order(spark, base_dir, root)
+
+
+# ------------------------------------------------------------------ nightly refresh
+
+
+def nightly_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate, rebuild the current tables and publish every report; one row per output.
+
+    Outputs are published under ``<spark.checkpoint.dir>/orderlens/reports``.
+    """
+    out_root = f"{checkpoint_root(spark)}/orderlens/reports"
+    return refresh.nightly_report_refresh(_raw(spark, base_dir), out_root, as_of=AS_OF)
+
+
+# ------------------------------------------------------------------ ad-hoc SQL
+
+
+def run_sql(spark: SparkSession, base_dir: str, sql_text: str | None = None) -> DataFrame:
+    """Run SQL text (by default the example category-year question) over the order tables."""
+    return adhoc.run_sql(load_model(spark, base_dir), sql_text or adhoc.EXAMPLE_SQL)
