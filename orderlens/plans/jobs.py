@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
 from orderlens.plans import (
-    adhoc, approx, audit, checks, continuous, customers, dumps, logistics, products, refresh,
-    reports, sales, staff,
+    adhoc, approx, audit, checks, continuous, customers, dumps, learning, logistics, products,
+    refresh, reports, sales, staff,
 )
 from orderlens.session import checkpoint_root, new_work_dir
 
@@ -454,3 +454,16 @@ def nightly_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sql(spark: SparkSession, base_dir: str, sql_text: str | None = None) -> DataFrame:
     """Run SQL text (by default the example category-year question) over the order tables."""
     return adhoc.run_sql(load_model(spark, base_dir), sql_text or adhoc.EXAMPLE_SQL)
+
+
+# ------------------------------------------------------------------ learned segments
+
+
+def rfm_cluster_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers grouped by k-means over recency (to 2025-01-01), frequency and spend."""
+    return learning.rfm_cluster_segments(load_model(spark, base_dir), as_of=AS_OF)
+
+
+def churn_propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned six-month churn probability per ordering customer."""
+    return learning.churn_propensity_scores(load_model(spark, base_dir))
