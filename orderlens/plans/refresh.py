@@ -11,11 +11,17 @@ Order of work:
    ``orderlens.sources.sinks``): readers see the previous version until the new one is fully
    written, so no output is ever half-written. The same input gives the same outputs.
 
+The outputs within each step do not depend on one another, so they are submitted together
+from a small pool of threads (Spark runs jobs from several threads at once). A large report
+still spreads over the whole cluster; small ones no longer wait behind it in a queue.
+
 The returned summary has one row per written output with its row count.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from orderlens.operators.model import Model
@@ -61,21 +67,34 @@ def _reports(model: Model, as_of: str) -> dict[str, DataFrame]:
     }
 
 
-def nightly_report_refresh(raw: RawTables, out_root: str, as_of: str = "2025-01-01") -> DataFrame:
-    """Run the checks, publish the current tables and every report under ``out_root``."""
+def _publish_all(tables: dict[str, DataFrame], root: str, workers: int) -> dict[str, str]:
+    """Publish every table under ``root`` concurrently; return each name's version path.
+
+    Any failed write is raised once all submitted writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(publish_table, df, root, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def nightly_report_refresh(
+    raw: RawTables, out_root: str, as_of: str = "2025-01-01", workers: int = 4,
+) -> DataFrame:
+    """Run the checks, publish the current tables and every report under ``out_root``.
+
+    ``workers`` bounds how many outputs are written at the same time.
+    """
     spark = raw.order_lines.sparkSession
-    for name, df in _check_tables(raw).items():
-        publish_table(df, f"{out_root.rstrip('/')}/checks", name)
+    _publish_all(_check_tables(raw), f"{out_root.rstrip('/')}/checks", workers)
 
-    written: dict[str, str] = {}
-    stored: dict[str, DataFrame] = {}
-    for name, df in _current_tables(raw).items():
-        written[name] = publish_table(df, out_root, name)
-        stored[name] = spark.read.schema(CURRENT_SCHEMAS[name]).parquet(written[name])
+    written = _publish_all(_current_tables(raw), out_root, workers)
+    stored = {
+        name: spark.read.schema(CURRENT_SCHEMAS[name]).parquet(path)
+        for name, path in written.items()
+    }
 
     model = Model(raw, current=stored)
-    for name, df in _reports(model, as_of).items():
-        written[name] = publish_table(df, out_root, name)
+    written.update(_publish_all(_reports(model, as_of), out_root, workers))
 
     # Twelve small counts, read back from the published files.
     counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
