@@ -25,6 +25,22 @@ from orderlens.functions.measures import clean_customer_id
 from orderlens.sources.tables import RawTables, read_raw_tables
 
 
+# Largest dimension, in rows, that is sent whole to every task of a join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows.
+
+    The proof is a count that stops after ``max_rows + 1`` rows, so it is cheap whatever the
+    table's size. A larger table gets no hint and is joined the usual way (a sort-merge
+    join, or a broadcast chosen by adaptive execution from the measured size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def latest_per_key(df: DataFrame, keys: list[str] | str, version_col: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version_col``.
 
@@ -96,20 +112,20 @@ class Model:
     def suppliers(self) -> DataFrame:
         return self.raw.product_suppliers
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
-        """Fixed-size table (a handful of rows at every scale): broadcast explicitly."""
-        return F.broadcast(self.raw.product_categories)
+        """Product categories, broadcast when their row count is checked small."""
+        return broadcast_if_small(self.raw.product_categories)
 
-    @property
+    @cached_property
     def staff(self) -> DataFrame:
-        """Fixed-size table: broadcast explicitly."""
-        return F.broadcast(self.raw.staff_members)
+        """Staff members, broadcast when their row count is checked small."""
+        return broadcast_if_small(self.raw.staff_members)
 
-    @property
+    @cached_property
     def carriers(self) -> DataFrame:
-        """Fixed-size table: broadcast explicitly."""
-        return F.broadcast(self.raw.freight_carriers)
+        """Freight carriers, broadcast when their row count is checked small."""
+        return broadcast_if_small(self.raw.freight_carriers)
 
 
 def load_model(spark: SparkSession, base_dir: str) -> Model:
