@@ -97,5 +97,9 @@ def nightly_report_refresh(
     written.update(_publish_all(_reports(model, as_of), out_root, workers))
 
     # Twelve small counts, read back from the published files.
-    counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
+    def rows_in(path: str) -> int:
+        return spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        counts = list(zip(written, pool.map(rows_in, written.values())))
     return spark.createDataFrame(counts, "output_name string, rows bigint")
