@@ -6,10 +6,9 @@ byte is predicted bit by bit from the bytes before it. For each context, of no b
 the corpus; context-tree weighting mixes the estimates of all depths, each weighted by how
 well stopping at that depth would have coded the training texts.
 
-All training bytes are counted. A context is told apart from its siblings if at least one in
-``CONTEXT_SHARE`` training bytes follows it; a context's rarer extensions are counted together
-as one. So the tree has at most ``DEPTH * CONTEXT_SHARE + 1`` contexts however large the corpus
-is, and its table can be sent to every task.
+All training bytes are counted. The ``CONTEXTS`` most frequent contexts are told apart; all
+rarer extensions of a context are counted together as one. So the tree's table has a fixed
+largest size, however large the corpus is, and can be sent to every task.
 
 Beside it stands a plain word-frequency score. Word counts have no such bound: words that make
 up a large share of the corpus are sent to every task, all others are joined to their counts.
@@ -31,21 +30,26 @@ from pyspark.sql import functions as F
 from orderlens.llm.storage import stored
 from orderlens.llm.text_blocks import SpanHasher, in_fold, text_blocks, word_spans
 
-DEPTH = 5
-CONTEXT_SHARE = 1 << 16
+DEPTH = 6
+CONTEXTS = 1 << 16
 WORD_SHARE = 1 << 17
 BLOCK = 8 << 20
 # Distinct keys that a counting task holds before it passes them on.
 HELD_KEYS = 4 << 20
 END_MARK = b"\n"
-_DEAD, _ROOT = 0, 1
+_ROOT = 1
 
 
 @dataclass
 class ContextTree:
-    """``deeper[c, byte]``: context ``c`` extended by an older byte, or 0 where it is not told
-    apart; ``log10[c, byte]``: the mixed log-probability of the next byte."""
+    """``deeper[c, s]``: context ``c`` extended by an older byte, or 0 where it is not told
+    apart; ``log10[c, s]``: the mixed log-probability of the next byte.
 
+    ``symbol[byte]`` is a byte's column ``s``. Bytes that the corpus lacks share the last column,
+    which holds the probability of each of them.
+    """
+
+    symbol: np.ndarray
     deeper: np.ndarray
     log10: np.ndarray
 
@@ -127,8 +131,8 @@ def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(grams: DataFrame, total: int) -> DataFrame:
-    """(depth, context, symbols, counts) of every context that is told apart."""
+def frequent_contexts(grams: DataFrame) -> DataFrame:
+    """(depth, context, symbols, counts) of the most frequent contexts, at most CONTEXTS."""
     levels, level = [], grams
     for depth in range(DEPTH, -1, -1):
         if depth < DEPTH:
@@ -140,13 +144,20 @@ def frequent_contexts(grams: DataFrame, total: int) -> DataFrame:
                 F.sum("n").alias("total"),
                 F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n"))
                 .alias("next"))
-            .where((F.col("total") >= total / CONTEXT_SHARE) | F.lit(depth == 0))
             .select(F.lit(depth).alias("depth"), "context",
+                    F.floor(F.log2("total") * 8).alias("size"),
                     F.col("next.symbol").alias("symbols"), F.col("next.n").alias("counts")))
-    out = levels[0]
+    contexts = levels[0]
     for more in levels[1:]:
-        out = out.unionByName(more)
-    return out
+        contexts = contexts.unionByName(more)
+    contexts = stored(contexts, "language-model")
+    room, smallest = CONTEXTS, None
+    for r in contexts.groupBy("size").count().orderBy(F.desc("size")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        smallest = r["size"]
+    return contexts.where(F.col("size") >= F.lit(smallest))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -199,12 +210,20 @@ def mixed_bits(
     return out
 
 
-def build_tree(depth: np.ndarray, context: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """The scoring tables from each context's counts of next bytes; row 0 stands for none."""
+def build_tree(
+    depth: np.ndarray, context: np.ndarray, used: np.ndarray, counts: np.ndarray
+) -> ContextTree:
+    """The scoring tables from each context's counts of the next byte, one of ``used``.
+
+    Row 0 of the tables stands for no context.
+    """
     order = np.lexsort((context, depth))
-    depth, context, counts = depth[order], context[order], counts[order]
-    size = len(depth) + 1
-    parent, deeper = np.zeros(size, dtype=np.int64), np.zeros((size, 256), dtype=np.int32)
+    depth, context = depth[order], context[order]
+    counts = np.concatenate([np.zeros_like(counts[:1]), counts[order]])
+    size = len(counts)
+    symbol = np.full(256, len(used), dtype=np.int64)
+    symbol[used] = np.arange(len(used))
+    parent, deeper = np.zeros(size, np.int64), np.zeros((size, len(used) + 1), np.int32)
     levels = []
     for d in range(DEPTH + 1):
         rows = np.flatnonzero(depth == d)
@@ -213,43 +232,52 @@ def build_tree(depth: np.ndarray, context: np.ndarray, counts: np.ndarray) -> Co
             above = np.flatnonzero(depth == d - 1)
             shorter = context[rows] & ((1 << (8 * (d - 1))) - 1)
             parent[rows + 1] = above[np.searchsorted(context[above], shorter)] + 1
-            deeper[parent[rows + 1], context[rows] >> (8 * (d - 1))] = rows + 1
-    log_p = np.zeros((size, 1))
-    counts = np.concatenate([np.zeros((1, 256), counts.dtype), counts])
+            deeper[parent[rows + 1], symbol[context[rows] >> (8 * (d - 1))]] = rows + 1
+    log_p = np.zeros((size, len(used) + 1))
     for bit in range(8):
-        pairs = counts.reshape(size, 1 << bit, 2, -1).sum(axis=3).astype(float)
-        p = np.empty((size, 1 << bit))
-        for at in range(0, 1 << bit, 16):
-            some = slice(at, at + 16)
-            p[:, some] = mixed_bits(pairs[:, some, 0], pairs[:, some, 1], parent, levels)
-        p = np.clip(p, 1e-12, 1 - 1e-12)
-        log_p = (log_p[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(size, -1)
-    return ContextTree(deeper, log_p.astype(np.float32))
-
-
-def learn_tree(grams: DataFrame, total: int) -> ContextTree:
-    """The context tree of the counted corpus; without any text all bytes are equally likely."""
-    found = frequent_contexts(grams, total).toArrow()
-    if not found.num_rows:
-        return build_tree(np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros((1, 256)))
-    counts = np.zeros((found.num_rows, 256), dtype=np.int64)
+        prefix, is_one = used >> (8 - bit), (used >> (7 - bit)) & 1 == 1
+        heads = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
+        for at, end in zip(heads, np.append(heads[1:], len(used))):
+            ones = counts[:, at:end][:, is_one[at:end]].sum(axis=1, keepdims=True).astype(float)
+            zeros = counts[:, at:end].sum(axis=1, keepdims=True) - ones
+            p = np.clip(mixed_bits(zeros, ones, parent, levels), 1e-12, 1 - 1e-12)
+            log_p[:, at:end] += np.log10(np.where(is_one[at:end], p, 1 - p))
+    if len(used) < 256:
+        rest = np.maximum(1 - (10 ** log_p[:, :-1]).sum(axis=1), 1e-12)
+        log_p[:, -1] = np.log10(rest / (256 - len(used)))
+    return ContextTree(symbol, deeper, log_p.astype(np.float32))
+
+
+def learn_tree(grams: DataFrame) -> ContextTree:
+    """The context tree of the counted corpus."""
+    found = frequent_contexts(grams).toArrow()
     symbols = found["symbols"].combine_chunks()
     row = np.repeat(np.arange(found.num_rows), np.diff(symbols.offsets.to_numpy()))
-    counts[row, symbols.flatten().to_numpy()] = found["counts"].combine_chunks().flatten()
+    symbols = symbols.flatten().to_numpy()
+    used = np.unique(symbols)
+    counts = np.zeros((found.num_rows, len(used)), dtype=np.int64)
+    counts[row, np.searchsorted(used, symbols)] = found["counts"].combine_chunks().flatten()
     return build_tree(found["depth"].to_numpy().astype(np.int64), found["context"].to_numpy(),
-                      counts)
+                      used, counts)
+
+
+# Without any training text all bytes are equally likely.
+NO_CORPUS = ContextTree(np.zeros(256, np.int64), np.zeros((2, 1), np.int32),
+                        np.full((2, 1), -math.log10(256), np.float32))
 
 
 def code_texts(texts: list[str], tree: ContextTree) -> tuple[np.ndarray, np.ndarray]:
     """log10 probability of each text, and the number of bytes predicted."""
     data, starts = byte_stream(texts)
+    real = predicted(len(data), starts)
+    data = tree.symbol[data]
     context = np.full(len(data), _ROOT, dtype=np.int32)
     deepest = context
     for back in range(1, DEPTH + 1):
-        older = np.concatenate([np.zeros(back, np.uint8), data[:-back]])
+        older = np.concatenate([data[:back], data[:-back]])  # the first are padding
         context = tree.deeper[context, older]
         deepest = np.maximum(deepest, context)  # longer contexts have higher numbers
-    each = np.where(predicted(len(data), starts), tree.log10[deepest, data], 0).astype(float)
+    each = np.where(real, tree.log10[deepest, data], 0).astype(float)
     return np.add.reduceat(each, starts[:-1]), np.diff(starts) - DEPTH
 
 
@@ -262,10 +290,9 @@ def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> Data
     counts = stored(corpus_counts(docs.where(usable), text), "language-model")
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(
         F.sum("n").alias("n"), F.count("key").alias("distinct")).collect()}
-    train_bytes, train_tokens, vocabulary = (
-        totals[kind][what] if kind in totals else 0
-        for kind, what in (("gram", "n"), ("word", "n"), ("word", "distinct")))
-    tree = learn_tree(counts.where("kind = 'gram'").select("key", "n"), train_bytes)
+    train_tokens, vocabulary = (
+        (totals["word"]["n"], totals["word"]["distinct"]) if totals else (0, 0))
+    tree = learn_tree(counts.where("kind = 'gram'").select("key", "n")) if totals else NO_CORPUS
     words = counts.where("kind = 'word'").select("key", "n")
     common = words.where(F.col("n") >= train_tokens / WORD_SHARE).orderBy("key").toArrow()
     common_keys, common_n = common["key"].to_numpy(), common["n"].to_numpy()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 NEIGHBOURS = 20
 TREES = 4
 LEAF_ROWS = 512
-SEARCH_SHARE = 0.28
+SEARCH_SHARE = 0.33
 SAMPLE_ROWS = 1 << 15
 # Rows of one packed block, and matches a task holds before it passes them on.
 BLOCK_ROWS = 1024
