@@ -38,18 +38,17 @@ def template_words(words: Column) -> Column:
 
     A name is a capitalised word that does not begin a sentence.
     """
-    units = F.array(*map(F.lit, UNITS))
-
-    def template(word: Column, i: Column) -> Column:
-        plain = F.lower(F.btrim(word, F.lit(".,;:!?\"'()[]")))
+    def template(word: Column, i: Column, plain: Column) -> Column:
         before = F.get(words, i - 1)
         capital = word.between("A", "[") & F.substring(word, 2, 1).between("a", "{")
         opens = (i == 0) | F.right(before, F.lit(1)).isin(".", "!", "?", ":", "|")
         return F.when(word.rlike("[0-9]"), "<number>").when(
-            capital & ~opens, "<name>").when(
-            (F.length(plain) < 11) & F.array_contains(units, plain), "<unit>").otherwise(plain)
+            capital & ~opens, "<name>").when(plain.isin(UNITS), "<unit>").otherwise(plain)
 
-    return F.transform(words, template)
+    # Trimmed in a step of its own, as Spark repeats what a lambda uses more than once.
+    trimmed = F.transform(words, lambda word: F.lower(F.btrim(word, F.lit(".,;:!?\"'()[]"))))
+    return bind(trimmed, lambda plain: F.transform(
+        words, lambda word, i: template(word, i, F.get(plain, i))))
 
 
 def templates_of(text: str) -> Column:
