@@ -30,14 +30,16 @@ from pyspark.sql import functions as F
 from orderlens.llm.storage import stored
 from orderlens.llm.text_blocks import SpanHasher, in_fold, text_blocks, word_spans
 
-DEPTH = 6
+DEPTH = 5
 CONTEXTS = 1 << 16
 WORD_SHARE = 1 << 17
-BLOCK = 8 << 20
-# Distinct keys that a counting task holds before it passes them on.
-HELD_KEYS = 4 << 20
+BLOCK = 2 << 20
+# Keys that a counting task holds before it merges them, or passes them on if that gains little.
+HELD_KEYS = 2 << 20
 END_MARK = b"\n"
 _ROOT = 1
+# Kinds of counted keys.
+WORD, GRAM = 0, 1
 
 
 @dataclass
@@ -106,28 +108,28 @@ def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(kind, key, n): counts of words and of bytes with their context over whole texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {"word": [], "gram": []}
+        held: dict[int, list] = {WORD: [], GRAM: []}
 
-        def passed_on(kind: str) -> pa.RecordBatch:
-            keys, n = (np.concatenate(c) for c in zip(*held[kind]))
-            held[kind] = [tally(keys, n)]
-            keys, n = held[kind][0]
+        def passed_on(kind: int) -> pa.RecordBatch:
+            keys, n = held[kind].pop()
             return pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(keys)), pa.array(keys), pa.array(n.astype(np.int64))],
-                names=["kind", "key", "n"])
+                [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys),
+                 pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
 
         for _, texts in text_blocks(batches, text, BLOCK):
-            held["word"].append(tally(word_hashes(texts)[0]))
-            held["gram"].append(tally(gram_keys(texts)))
+            held[WORD].append(tally(word_hashes(texts)[0]))
+            held[GRAM].append(tally(gram_keys(texts)))
             for kind, parts in held.items():
                 if sum(len(k) for k, _ in parts) > HELD_KEYS:
-                    yield passed_on(kind)
-                    held[kind] = []
+                    held[kind] = [tally(*map(np.concatenate, zip(*parts)))]
+                    if len(held[kind][0][0]) > HELD_KEYS // 2:
+                        yield passed_on(kind)
         for kind, parts in held.items():
             if parts:
+                held[kind] = [tally(*map(np.concatenate, zip(*parts)))]
                 yield passed_on(kind)
 
-    found = docs.select(text).mapInArrow(count, "kind string, key long, n long")
+    found = docs.select(text).mapInArrow(count, "kind int, key long, n long")
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
@@ -291,9 +293,9 @@ def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> Data
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(
         F.sum("n").alias("n"), F.count("key").alias("distinct")).collect()}
     train_tokens, vocabulary = (
-        (totals["word"]["n"], totals["word"]["distinct"]) if totals else (0, 0))
-    tree = learn_tree(counts.where("kind = 'gram'").select("key", "n")) if totals else NO_CORPUS
-    words = counts.where("kind = 'word'").select("key", "n")
+        (totals[WORD]["n"], totals[WORD]["distinct"]) if totals else (0, 0))
+    tree = learn_tree(counts.where(F.col("kind") == GRAM).select("key", "n")) if totals else NO_CORPUS
+    words = counts.where(F.col("kind") == WORD).select("key", "n")
     common = words.where(F.col("n") >= train_tokens / WORD_SHARE).orderBy("key").toArrow()
     common_keys, common_n = common["key"].to_numpy(), common["n"].to_numpy()
 
