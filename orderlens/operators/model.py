@@ -25,22 +25,6 @@ from orderlens.functions.measures import clean_customer_id
 from orderlens.sources.tables import RawTables, read_raw_tables
 
 
-# Largest dimension, in rows, that is sent whole to every task of a join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows.
-
-    The proof is a count that stops after ``max_rows + 1`` rows, so it is cheap whatever the
-    table's size. A larger table gets no hint and is joined the usual way (a sort-merge
-    join, or a broadcast chosen by adaptive execution from the measured size).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_per_key(df: DataFrame, keys: list[str] | str, version_col: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version_col``.
 
@@ -65,10 +49,10 @@ def current_customers(customer_accounts: DataFrame) -> DataFrame:
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Drop replayed order-line rows: one row per distinct row over all columns.
 
-    Nulls compare equal to nulls, as in ``SELECT DISTINCT``. The aggregate combines repeats
-    on the map side before the shuffle.
+    Nulls compare equal to nulls, as in ``SELECT DISTINCT``. Equal rows share their order_id, so
+    the lines are dealt out by it once, and totals per order need no second shuffle.
     """
-    return order_lines.dropDuplicates()
+    return order_lines.repartition("order_id").dropDuplicates()
 
 
 class Model:
@@ -112,20 +96,17 @@ class Model:
     def suppliers(self) -> DataFrame:
         return self.raw.product_suppliers
 
-    @cached_property
+    @property
     def categories(self) -> DataFrame:
-        """Product categories, broadcast when their row count is checked small."""
-        return broadcast_if_small(self.raw.product_categories)
+        return self.raw.product_categories
 
-    @cached_property
+    @property
     def staff(self) -> DataFrame:
-        """Staff members, broadcast when their row count is checked small."""
-        return broadcast_if_small(self.raw.staff_members)
+        return self.raw.staff_members
 
-    @cached_property
+    @property
     def carriers(self) -> DataFrame:
-        """Freight carriers, broadcast when their row count is checked small."""
-        return broadcast_if_small(self.raw.freight_carriers)
+        return self.raw.freight_carriers
 
 
 def load_model(spark: SparkSession, base_dir: str) -> Model:

@@ -85,7 +85,7 @@ def exact_row_number(
     for i, g in enumerate(groups):
         cond = cond & ranged[g].eqNullSafe(stats[f"_g{i}"])
     joined = ranged.join(stats, cond, "inner")
-    rn = (F.col("_offset") + ranged[_POS] - F.col("_first") + F.lit(1)).cast("int")
+    rn = (F.col("_offset") + ranged[_POS] - F.col("_first") + F.lit(1)).cast("long")
     out_cols = [ranged[c] for c in df.columns] + [rn.alias(name)]
     if group_size:
         out_cols.append(F.col(group_size).cast("long").alias(group_size))

@@ -58,12 +58,15 @@ def approx_delivery_days_percentiles(m: Model) -> DataFrame:
 
 
 def approx_top_products(m: Model, share: float = 0.01) -> DataFrame:
-    """Products selling at least ``share`` of all units (positive quantities of distinct lines)."""
+    """Products selling at least ``share`` of all units, and always the best seller.
+
+    Counts positive quantities of distinct lines.
+    """
     lines = m.lines.filter(F.col("quantity").isNotNull() & (F.col("quantity") > 0))
     per = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    total = per.agg(F.sum("units").alias("_t"))
+    total = per.agg(F.sum("units").alias("_t"), F.max("units").alias("_most"))
     return (
         per.crossJoin(F.broadcast(total))
-        .filter(F.col("units") >= F.col("_t") * F.lit(share))
+        .filter((F.col("units") >= F.col("_t") * F.lit(share)) | (F.col("units") == F.col("_most")))
         .select("product_id", F.col("units").cast("bigint").alias("units"))
     )

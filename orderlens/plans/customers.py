@@ -34,28 +34,32 @@ from orderlens.plans.products import category_discounts
 DEFAULT_AS_OF = "2025-01-01"
 
 
-def _customer_orders(m: Model) -> DataFrame:
-    """Current orders joined to current accounts (inner), with the company name."""
-    return m.orders.join(
-        m.customers.select("customer_id", "company_name"), "customer_id"
-    )
+def _with_company(m: Model, per_customer: DataFrame) -> DataFrame:
+    """Rows already reduced to one per customer id, for the current accounts among them.
+
+    A customer may hold a large share of all orders, so orders are always aggregated (partly
+    before their shuffle) before they meet the accounts.
+    """
+    return per_customer.join(m.customers.select("customer_id", "company_name"), "customer_id")
 
 
 def customer_order_counts(m: Model) -> DataFrame:
     """Orders per customer company name as stored (companies sharing a name merge)."""
+    counts = m.orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     return (
-        _customer_orders(m)
+        _with_company(m, counts)
         .groupBy(F.col("company_name").alias("customer_company"))
-        .agg(F.count(F.lit(1)).alias("total_orders"))
+        .agg(F.sum("orders").alias("total_orders"))
     )
 
 
 def _order_history(m: Model, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per ordering customer: company, last order date, recency and order count."""
-    return _customer_orders(m).groupBy("customer_id", "company_name").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count(F.lit(1)).alias("frequency"),
-    ).withColumn("recency", days_since("last_order_date", as_of).cast("int"))
+    history = m.orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("frequency"),
+    )
+    return _with_company(m, history).withColumn(
+        "recency", days_since("last_order_date", as_of).cast("int"))
 
 
 def customer_recency(m: Model, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -75,16 +79,17 @@ def customer_last_order(m: Model) -> DataFrame:
 
 def _customer_line_totals(m: Model) -> DataFrame:
     """Per customer with a joined line: lines, distinct orders and net, from order totals."""
-    return (
+    totals = (
         order_totals(m.lines)
-        .join(_customer_orders(m).select("order_id", "customer_id", "company_name"), "order_id")
-        .groupBy("customer_id", "company_name")
+        .join(m.orders.select("order_id", "customer_id"), "order_id")
+        .groupBy("customer_id")
         .agg(
             F.sum("line_count").alias("lines"),
             F.count(F.lit(1)).alias("orders"),
             F.sum("net").alias("net"),
         )
     )
+    return _with_company(m, totals)
 
 
 def customer_monetary(m: Model) -> DataFrame:
@@ -136,9 +141,10 @@ def customer_category_sales(m: Model) -> DataFrame:
         F.sum("quantity").alias("quantity"), F.sum("net").alias("net")
     )
     return (
-        per_order_cat.join(_customer_orders(m).select("order_id", "customer_id"), "order_id")
+        per_order_cat.join(m.orders.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "category_id", "category_name")
         .agg(sum_as("quantity", "bigint", "quantity"), sum_as("net", NET_SUM, "net"))
+        .join(m.customers.select("customer_id"), "customer_id", "left_semi")
     )
 
 
@@ -173,15 +179,13 @@ def _shipped_line_totals(m: Model) -> DataFrame:
         "order_id", "customer_id",
         days_between("shipped_date", "order_date").alias("days"),
     )
-    return per_order.join(shipped, "order_id").join(
-        m.customers.select("customer_id", "company_name"), "customer_id"
-    )
+    return per_order.join(shipped, "order_id")
 
 
 def _customer_shipping_metrics(m: Model) -> DataFrame:
     t = _shipped_line_totals(m)
     has_days = F.col("days").isNotNull()
-    return t.groupBy("customer_id", "company_name").agg(
+    return _with_company(m, t.groupBy("customer_id").agg(
         F.sum("line_count").alias("line_count"),
         F.count(F.lit(1)).alias("order_count"),
         F.sum("net").alias("net"),
@@ -191,7 +195,7 @@ def _customer_shipping_metrics(m: Model) -> DataFrame:
         F.sum(F.when(has_days, F.col("line_count"))).alias("lines_with_days"),
         F.sum("days").alias("order_days"),
         F.count("days").alias("orders_with_days"),
-    )
+    ))
 
 
 def customer_metrics(m: Model) -> DataFrame:

@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.dump import DUMP_TABLES, load_inserts, parse_inserts, rejected_inserts
+from orderlens.sources.dump import load_dump_table, rejected_inserts
 
 
-def dump_order_details(dump_lines: DataFrame) -> DataFrame:
+def dump_order_details(dump_lines: DataFrame, out_root: str) -> DataFrame:
     """Typed order-detail rows of the lines that load; repeated (order, product) pairs stay."""
-    return load_inserts(dump_lines, "order_details")
+    return load_dump_table(dump_lines, "order_details", out_root, ["order_id", "product_id"])["rows"]
 
 
-def dump_customers(dump_lines: DataFrame) -> DataFrame:
+def dump_customers(dump_lines: DataFrame, out_root: str) -> DataFrame:
     """Typed customer rows of the lines that load (ids without trailing blanks)."""
-    return load_inserts(dump_lines, "customers")
+    return load_dump_table(dump_lines, "customers", out_root, ["customer_id"])["rows"]
 
 
-def dump_shippers(dump_lines: DataFrame) -> DataFrame:
+def dump_shippers(dump_lines: DataFrame, out_root: str) -> DataFrame:
     """Typed shipper rows of both shipper tables, told apart by ``table_name``."""
-    parts = [
-        parse_inserts(dump_lines, t, DUMP_TABLES["shippers"])
-        .filter(F.col("reason").isNull())
-        .select("line_id", "table_name", "shipper_id", "company_name", "phone")
+    first, second = (
+        load_dump_table(dump_lines, t, out_root, ["shipper_id"])["rows"].select(
+            "line_id", F.lit(t).alias("table_name"), "shipper_id", "company_name", "phone")
         for t in ("shippers", "shippers_tmp")
-    ]
-    return parts[0].unionByName(parts[1])
+    )
+    return first.unionByName(second)
 
 
 def dump_rejects(dump_lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the order tables under ``base_dir`` and returns one report.
 
-Every function has the signature ``(spark, base_dir) -> DataFrame`` and is lazy: nothing runs
-until the caller writes, counts or collects the result. ``base_dir`` holds one Parquet table
-per name (``order_lines.parquet``, ``sales_orders.parquet``, ...).
+Every function has the signature ``(spark, base_dir) -> DataFrame``. Reports run when the caller
+writes, counts or collects the result; jobs that store tables or rank rows run their steps first.
+``base_dir`` holds one Parquet table per name (``order_lines.parquet``, ...).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from orderlens.plans import (
     refresh, reports, sales, staff,
 )
 from orderlens.session import checkpoint_root, new_work_dir
+from orderlens.sources.sinks import publish_table, upsert_versions
 
 AS_OF = "2025-01-01"
 
@@ -86,9 +87,16 @@ def churn_rate_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.churn_rate_by_country(load_model(spark, base_dir))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` in a folder of this run and return a read of the stored table."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(
+        publish_table(df, new_work_dir(spark, "tables"), name))
+
+
 def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """One profile row per current customer account."""
-    return customers.customer_360(load_model(spark, base_dir), as_of=AS_OF)
+    return _written(customers.customer_360(load_model(spark, base_dir), as_of=AS_OF), "customer_360")
 
 
 def best_seller_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,17 +337,35 @@ def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_orders_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order change feed merged to one current row per order."""
-    return checks.sales_orders_current(_raw(spark, base_dir))
+    return upsert_versions(_raw(spark, base_dir).sales_orders, new_work_dir(spark, "current"),
+                           "sales_orders", ["order_id"], "loaded_at")
 
 
 def customer_accounts_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer account versions merged to one current row per customer."""
-    return checks.customer_accounts_current(_raw(spark, base_dir))
+    return upsert_versions(_raw(spark, base_dir).customer_accounts,
+                           new_work_dir(spark, "current"), "customer_accounts", ["customer_id"],
+                           "updated_at")
 
 
 def order_lines_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines without replayed rows."""
-    return checks.order_lines_dedupe(_raw(spark, base_dir))
+    return _written(checks.order_lines_dedupe(_raw(spark, base_dir)), "order_lines")
+
+
+def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days that each product's stock lasts at the last year's sales."""
+    return products.stock_cover(load_model(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs that share at least five orders, with their lift."""
+    return products.products_bought_together(load_model(spark, base_dir))
+
+
+def result_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five best sellers and top customers."""
+    return reports.result_preview(load_model(spark, base_dir))
 
 
 # ------------------------------------------------------------------ dump loads
@@ -347,17 +373,17 @@ def order_lines_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_dump_order_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed order-detail rows from the dump text; failing lines quarantined elsewhere."""
-    return dumps.dump_order_details(_raw(spark, base_dir).dump_lines)
+    return dumps.dump_order_details(_raw(spark, base_dir).dump_lines, new_work_dir(spark, "dump"))
 
 
 def load_dump_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed customer rows from the dump text."""
-    return dumps.dump_customers(_raw(spark, base_dir).dump_lines)
+    return dumps.dump_customers(_raw(spark, base_dir).dump_lines, new_work_dir(spark, "dump"))
 
 
 def load_dump_shippers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed shipper rows (shippers and shippers_tmp kept apart) from the dump text."""
-    return dumps.dump_shippers(_raw(spark, base_dir).dump_lines)
+    return dumps.dump_shippers(_raw(spark, base_dir).dump_lines, new_work_dir(spark, "dump"))
 
 
 def dump_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

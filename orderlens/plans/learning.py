@@ -49,8 +49,11 @@ def cluster_rfm(rfm: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 40) -
     ``value_rank``: clusters ranked by the mean of (frequency + monetary - recency) in
     standard units, 1 for the most recent, frequent and valuable group.
     """
+    # Customers without any dated order count as the least recent.
+    oldest = rfm.agg(F.max("recency")).first()[0] or 0
     features = (
-        rfm.withColumn("log_recency", _log1p_nonneg("recency"))
+        rfm.withColumn("log_recency", F.log1p(F.greatest(
+            F.coalesce("recency", F.lit(oldest)).cast("double"), F.lit(0.0))))
         .withColumn("log_frequency", _log1p_nonneg("frequency"))
         .withColumn("log_monetary", _log1p_nonneg("monetary"))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -210,6 +213,7 @@ def churn_propensity_scores(m: Model, months: int = 6, seed: int = 7) -> DataFra
     else:
         scored = current
         probability = F.lit(next(iter(labels), None)).cast("double")
+    train.unpersist()
     return scored.select(
         "customer_id", "last_order_date", F.col("recency").cast("int"),
         F.col("frequency").cast("bigint"), "monetary", F.col("tenure").cast("int"),

@@ -32,9 +32,17 @@ def shipping_summary(m: Model) -> DataFrame:
 
 def ordering_customer_count(m: Model) -> DataFrame:
     """Distinct account customer ids with at least one order row (versions do not matter)."""
+    return _known_customers(m, m.raw.sales_orders.select(F.rtrim("customer_id").alias("customer_id")))
+
+
+def current_customer_count(m: Model) -> DataFrame:
+    """Distinct account customer ids that the current version of an order names."""
+    return _known_customers(m, m.orders.select("customer_id"))
+
+
+def _known_customers(m: Model, ordered: DataFrame) -> DataFrame:
     ids = m.raw.customer_accounts.select("customer_id").distinct()
-    ordered = m.raw.sales_orders.select(F.rtrim("customer_id").alias("customer_id"))
-    return ids.join(ordered, "customer_id", "left_semi").agg(
+    return ids.join(ordered.distinct(), "customer_id", "left_semi").agg(
         F.count(F.lit(1)).alias("total_customers")
     )
 

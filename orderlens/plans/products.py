@@ -164,13 +164,66 @@ def product_rank_in_category(m: Model) -> DataFrame:
     """
     return exact_row_number(
         _category_product_units(m), _rank_order(), partition_by=["category_id"], name="rn"
-    )
+    ).withColumn("rn", F.col("rn").cast("int"))
 
 
 def best_seller_per_category(m: Model, n: int = 1) -> DataFrame:
     """The ``n`` best-selling product names of each category (rank 1 when ``n`` is 1).
 
-    A per-category top-n keeps at most n rows per map task before the shuffle.
+    Names without any known quantity come last. Sorted by units sold, most first.
+    """
+    order = (F.col("total_quantity_sold").desc_nulls_last(), F.col("product_name").asc_nulls_last())
+    best = top_n_per_group(_category_product_units(m), ["category_id"], order, n)
+    return best.select(
+        "category_id", "category_name", "product_name", "total_quantity_sold"
+    ).orderBy(sort_desc("total_quantity_sold"), "category_id")
+
+
+def stock_cover(m: Model, months: int = 12) -> DataFrame:
+    """Per product on sale: units available, units sold lately, and how long the stock lasts.
+
+    Counts the ``months`` up to the latest order date. ``days_of_cover`` is null for products
+    that did not sell; ``reorder_due`` marks stock at or below the reorder level.
     """
-    best = top_n_per_group(_category_product_units(m), ["category_id"], _rank_order(), n)
-    return best.select("category_id", "category_name", "product_name", "total_quantity_sold")
+    latest = m.orders.agg(F.max("order_date").alias("_latest"))
+    recent = m.orders.select("order_id", "order_date").crossJoin(F.broadcast(latest)).filter(
+        F.col("order_date") > F.add_months("_latest", -months))
+    sold = m.lines.select("order_id", "product_id", "quantity").join(
+        recent.select("order_id"), "order_id"
+    ).groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
+    available = F.col("units_in_stock").cast("bigint") + F.col("units_on_order")
+    units_sold = F.coalesce("_sold", F.lit(0)).cast("bigint")
+    return m.products.filter(F.col("discontinued") == 0).join(sold, "product_id", "left").select(
+        "product_id", "product_name", available.alias("units_available"),
+        units_sold.alias("units_sold"),
+        F.when(units_sold > 0, available.cast("double") * 365 / units_sold).alias("days_of_cover"),
+        (available <= F.col("reorder_level")).alias("reorder_due"),
+    )
+
+
+def products_bought_together(m: Model, min_orders: int = 5) -> DataFrame:
+    """Pairs of products found together in at least ``min_orders`` orders, and their lift.
+
+    Products in fewer orders than that cannot be part of such a pair and are left out before
+    orders are joined with themselves.
+    """
+    bought = m.raw.order_lines.select("order_id", "product_id").distinct()
+    n = bought.agg(F.count_distinct("order_id").alias("_n"))
+    per_product = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    frequent = per_product.filter(F.col("orders") >= min_orders)
+    items = bought.join(frequent.select("product_id"), "product_id")
+    pairs = (
+        items.select("order_id", F.col("product_id").alias("product_a"))
+        .join(items.select("order_id", F.col("product_id").alias("product_b")), "order_id")
+        .filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+        .filter(F.col("orders_together") >= min_orders)
+    )
+    return (
+        pairs.join(frequent.toDF("product_a", "orders_a"), "product_a")
+        .join(frequent.toDF("product_b", "orders_b"), "product_b")
+        .crossJoin(F.broadcast(n))
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together").cast("double") * F.col("_n")
+                 / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )

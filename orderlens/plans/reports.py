@@ -2,14 +2,13 @@
 
 ``sales_report`` and ``logistics_report`` are cross products of independent summaries (every
 month x year x supplier x employee, every carrier x customer). Their columns cannot be summed
-across rows; read the parts (``plans.sales``, ``plans.logistics``) for totals. The small parts
-are combined first and broadcast, so only the part that grows with the data (suppliers,
-customers) is streamed.
+across rows; read the parts (``plans.sales``, ``plans.logistics``) for totals. The parts
+that do not grow with the data are combined first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import MONEY_SUM, NET_SUM
@@ -76,7 +75,7 @@ def sales_report(m: Model) -> DataFrame:
         .crossJoin(sales.yearly_order_share(m))
         .crossJoin(sales.employee_sales(m))
     )
-    rows = sales.supplier_sales(m).crossJoin(F.broadcast(small))
+    rows = sales.supplier_sales(m).crossJoin(small)
     return rows.select(
         "month", "total_gross_sales", "year", "percentage_of_orders", "supplier_name",
         "total_quantity_sold", "total_revenue", "employee_name", "total_sales",
@@ -109,7 +108,7 @@ def logistics_report(m: Model) -> DataFrame:
     """Shipping totals and customer count x carrier shares x orders per customer company."""
     small = (
         logistics.shipping_summary(m)
-        .crossJoin(logistics.ordering_customer_count(m))
+        .crossJoin(logistics.current_customer_count(m))
         .crossJoin(
             logistics.shipper_share(m).select(
                 "shipping_company",
@@ -121,7 +120,7 @@ def logistics_report(m: Model) -> DataFrame:
     per_customer = cust.customer_order_counts(m).select(
         "customer_company", F.col("total_orders").alias("customer_total_orders")
     )
-    return per_customer.crossJoin(F.broadcast(small)).select(
+    return per_customer.crossJoin(small).select(
         "total_shipping_cost", "total_shipping_quantity", "avg_shipping_time",
         "total_customers", "shipping_company", "shipping_company_orders", "order_percentage",
         "customer_company", "customer_total_orders",
@@ -157,3 +156,27 @@ def chart_series(m: Model) -> DataFrame:
         "chart", "label", "hue", "value",
         F.col("value").cast("long").cast("string").alias("caption"),
     )
+
+
+def result_preview(m: Model, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the best sellers and of the top customers, numbered from 1."""
+    best = products.best_seller_per_category(m)
+    top = cust.top_customers(m)
+
+    def first(rows: DataFrame, order: list, result: str, row_id: str, name: str) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*order))
+        rows = rows.orderBy(*order).limit(n)
+        return rows.select(
+            F.lit(result).alias("result"), position.alias("position"),
+            F.col(row_id).cast("string").alias("id"), F.col(name).alias("name"),
+            *[F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c)
+              for c, kind in (("product_name", "string"), ("total_quantity_sold", "bigint"),
+                              ("total_orders", "bigint"), ("total_spent", NET_SUM))],
+        )
+
+    return first(
+        best, [sort_desc("total_quantity_sold"), F.col("category_id")],
+        "best_seller_per_category", "category_id", "category_name",
+    ).unionByName(first(
+        top, [sort_desc("total_spent"), F.col("customer_id")], "top_customers", "customer_id",
+        "company_name"))

@@ -29,7 +29,7 @@ WITH RECURSIVE e AS (
     )
 ), ot AS (
     SELECT o.order_id, o.employee_id, sum(lm.net) AS net
-    FROM o LEFT JOIN lm USING (order_id)
+    FROM o JOIN lm USING (order_id)
     GROUP BY 1, 2
 )
 SELECT mem.leader AS employee_id, CAST(count(DISTINCT mem.member) AS INTEGER) AS team_size,

@@ -19,7 +19,8 @@ def staff_reporting_chain(m: Model) -> DataFrame:
 def manager_team_sales(m: Model) -> DataFrame:
     """Per staff member: team size, distinct orders and net of the whole team.
 
-    A team is the member plus everyone reporting to them directly or not. Orders are first
+    A team is the member plus everyone reporting to them directly or not. Orders without lines
+    do not count. Orders are first
     summed per employee (one row per employee), so the team join only sees staff-sized data.
     """
     staff = m.raw.staff_members.select("employee_id").filter(F.col("employee_id").isNotNull())
@@ -31,7 +32,7 @@ def manager_team_sales(m: Model) -> DataFrame:
         .distinct()
     )
     per_order = m.orders.select("order_id", "employee_id").join(
-        order_totals(m.lines).select("order_id", "net"), "order_id", "left"
+        order_totals(m.lines).select("order_id", "net"), "order_id"
     )
     per_employee = per_order.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net")

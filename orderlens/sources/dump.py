@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 # Whole-line form of a single-row insert: table name, then the value list.
 INSERT_LINE = r"^INSERT INTO (\S+) VALUES \((.*)\);$"
-# A comma followed by an even number of quotes up to the end is outside every literal.
-FIELD_SEPARATOR = r",(?=(?:[^']*'[^']*')*[^']*$)"
-QUOTED = r"^'(?:[^']|'')*'$"
+# One field with the comma before it; commas inside literals do not end it, and a literal
+# that is never closed takes the rest of the line. Possessive
+# repeats keep no way back, so literals of any length are read without deep recursion.
+FIELD = r",((?:[^',]++|'(?:[^']++|'')*+'|'.*+)*+)"
+QUOTED = r"^'(?:[^']++|'')*+'$"
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -78,7 +80,8 @@ def insert_lines(dump_lines: DataFrame, tables) -> DataFrame:
         dump_lines.filter(F.col("line").rlike(INSERT_LINE))
         .withColumn("table_name", t)
         .filter(F.col("table_name").isin(*tables))
-        .withColumn("_fields", F.transform(F.split(body, FIELD_SEPARATOR), lambda x: F.trim(x)))
+        .withColumn("_fields", F.transform(
+            F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD), F.lit(1)), lambda x: F.trim(x)))
     )
 
 
@@ -104,12 +107,9 @@ def _decode(raw: Column, f: Field) -> tuple[Column, Column]:
     return value, is_null | value.isNotNull()
 
 
-def parse_inserts(dump_lines: DataFrame, table: str, fields=None) -> DataFrame:
-    """Every insert line of ``table``: typed columns, and ``reason`` (null when it loads)."""
-    fields = fields or DUMP_TABLES[table]
-    lines = insert_lines(dump_lines, [table])
+def _checked(fields) -> tuple[list[Column], Column]:
+    """The typed columns of an insert line with these ``fields``, and the reason it fails."""
     arr = F.col("_fields")
-    count_ok = F.size(arr) == F.lit(len(fields))
     decoded, null_ok, cast_ok, length_ok = [], [], [], []
     for i, f in enumerate(fields):
         raw = F.get(arr, i)
@@ -130,12 +130,21 @@ def parse_inserts(dump_lines: DataFrame, table: str, fields=None) -> DataFrame:
         return out
 
     reason = (
-        F.when(~count_ok, F.lit("field_count"))
+        F.when(F.size(arr) != F.lit(len(fields)), F.lit("field_count"))
         .when(~all_of(null_ok), F.lit("null"))
         .when(~all_of(cast_ok), F.lit("cast"))
         .when(~all_of(length_ok), F.lit("length"))
     )
-    return lines.select(
+    return decoded, reason
+
+
+def parse_inserts(dump_lines: DataFrame, *tables: str) -> DataFrame:
+    """Every insert line of ``tables``, which share their fields: typed columns and ``reason``.
+
+    ``reason`` is null for a line that loads.
+    """
+    decoded, reason = _checked(DUMP_TABLES[tables[0]])
+    return insert_lines(dump_lines, tables).select(
         "line_id", "file_name", "line_no", "line", "table_name", *decoded,
         reason.alias("reason"),
     )
@@ -150,17 +159,16 @@ def load_inserts(dump_lines: DataFrame, table: str) -> DataFrame:
 
 
 def rejected_inserts(dump_lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFrame:
-    """Every insert line of ``tables`` that does not load, with its first failing check."""
-    parts = [
-        parse_inserts(dump_lines, t).filter(F.col("reason").isNotNull()).select(
-            "line_id", "file_name", "line_no", "table_name", "reason", "line"
-        )
-        for t in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every insert line of ``tables`` that does not load, with its first failing check.
+
+    The text is read and split once; each line is checked by the rules of its own table.
+    """
+    reason = F.lit(None).cast("string")
+    for t in tables:
+        reason = F.when(F.col("table_name") == t, _checked(DUMP_TABLES[t])[1]).otherwise(reason)
+    return insert_lines(dump_lines, tables).withColumn("reason", reason).filter(
+        F.col("reason").isNotNull()
+    ).select("line_id", "file_name", "line_no", "table_name", "reason", "line")
 
 
 def load_dump_table(
@@ -168,18 +176,25 @@ def load_dump_table(
 ) -> dict[str, DataFrame]:
     """Load one dumped table into ``<out_root>/<table>``, quarantining failing lines.
 
-    Rejected lines (with their reason) are appended to ``<out_root>/<table>_rejects``. The
-    typed rows are appended only when their ``key`` (if given) stays unique across the new and
-    the stored rows; otherwise ``KeyCheckFailed`` is raised before anything is written.
+    First the typed rows are staged in ``<table>_staged`` and rejected lines kept, with their
+    reason, in ``<table>_rejects``, each as a new version. Then the staged rows are appended to the table, if each ``key`` (when given) occurs
+    once in them and the stored rows together. Otherwise nothing is appended and ``repeated``
+    lists the keys at fault. ``rows`` are the staged rows, ``appended`` tells whether they went in.
     """
-    from orderlens.sources.sinks import append_rows
+    from orderlens.sources.sinks import KeyCheckFailed, append_rows, publish_table
 
+    spark, root = dump_lines.sparkSession, out_root.rstrip("/")
     parsed = parse_inserts(dump_lines, table)
-    fields = [f.name for f in DUMP_TABLES[table]]
-    good = parsed.filter(F.col("reason").isNull()).select("line_id", *fields)
-    bad = parsed.filter(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "table_name", "reason", "line"
-    )
-    report = append_rows(good, f"{out_root.rstrip('/')}/{table}", key, table)
-    bad.write.mode("append").parquet(f"{out_root.rstrip('/')}/{table}_rejects")
-    return {"rows": good, "rejects": bad, "key_report": report}
+    typed = parsed.filter(F.col("reason").isNull()).select(
+        "line_id", *[f.name for f in DUMP_TABLES[table]])
+    failed = parsed.filter(F.col("reason").isNotNull()).select(
+        "line_id", "file_name", "line_no", "table_name", "reason", "line")
+    staged = publish_table(typed, root, f"{table}_staged")
+    rejects = publish_table(failed, root, f"{table}_rejects")
+    rows = spark.read.parquet(staged)
+    try:
+        repeated, appended = append_rows(rows, f"{root}/{table}", key, table), True
+    except KeyCheckFailed as refused:
+        repeated, appended = refused.report, False
+    return {"rows": rows, "rejects": spark.read.parquet(rejects), "repeated": repeated,
+            "appended": appended}

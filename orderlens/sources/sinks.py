@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.model import latest_per_key
 from orderlens.operators.quality import duplicate_keys
 
 
@@ -60,6 +61,20 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     return reader.parquet(path)
 
 
+def upsert_versions(
+    batch: DataFrame, root: str, name: str, keys: list[str], version: str,
+) -> DataFrame:
+    """Merge rows into the published table ``name``, which keeps each key's latest ``version``.
+
+    Applying the same rows again, or in other batches, gives the same table. A run that stops
+    midway leaves the previous version of the table in place.
+    """
+    stored = read_published(batch.sparkSession, root, name, batch.schema)
+    rows = batch if stored is None else stored.unionByName(batch)
+    return batch.sparkSession.read.schema(batch.schema).parquet(
+        publish_table(latest_per_key(rows, keys, version), root, name))
+
+
 class KeyCheckFailed(Exception):
     """An append was refused because keys would repeat; ``report`` lists the repeats."""
 

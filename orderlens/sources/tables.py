@@ -70,9 +70,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables whose row count does not grow with the data: safe to broadcast without a size check.
-FIXED_TABLES = frozenset({"product_categories", "staff_members", "freight_carriers"})
-
 # Declared NOT NULL columns of the order model, per table.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_lines": ("order_id", "product_id", "unit_price", "quantity", "discount"),

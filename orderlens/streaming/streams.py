@@ -32,6 +32,7 @@ from orderlens.functions.measures import (
     clean_customer_id, discount_amount, gross_amount, net_amount,
 )
 from orderlens.operators.model import current_orders
+from orderlens.session import RECOMMENDED_CONF
 from orderlens.sources.sinks import publish_table, read_published
 from orderlens.sources.tables import SCHEMAS
 
@@ -107,6 +108,10 @@ def read_stream(
 
 
 def _start(writer, paths: StreamPaths, name: str, trigger: dict | None) -> StreamingQuery:
+    # State may outgrow the heap, also in a session that was set up elsewhere.
+    SparkSession.active().conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
     return (
         writer.option("checkpointLocation", paths.progress(name))
         .trigger(**(trigger or CATCH_UP))

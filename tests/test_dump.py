@@ -6,13 +6,14 @@ Spark job on the odd-case dump and on hand-made lines covering quoting corner ca
 """
 
 import os
+import tempfile
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderlens.plans import dumps
-from orderlens.sources.dump import DUMP_TABLES
+from orderlens.sources.dump import DUMP_TABLES, load_inserts
 from tests.conftest import data_root
 
 PREFIX = "INSERT INTO "
@@ -138,10 +139,10 @@ def run(spark, lines):
         "line_id long, file_name string, line_no int, line string",
     )
     loads = {
-        "order_details": dumps.dump_order_details(df).collect(),
-        "customers": dumps.dump_customers(df).collect(),
+        "order_details": load_inserts(df, "order_details").collect(),
+        "customers": load_inserts(df, "customers").collect(),
     }
-    sh = dumps.dump_shippers(df).collect()
+    sh = dumps.dump_shippers(df, tempfile.mkdtemp(prefix="dump-")).collect()
     loads["shippers"] = [(r[0], *r[2:]) for r in sh if r[1] == "shippers"]
     loads["shippers_tmp"] = [(r[0], *r[2:]) for r in sh if r[1] == "shippers_tmp"]
     rejects = [(r.line_id, r.table_name, r.reason) for r in dumps.dump_rejects(df).collect()]

@@ -1,12 +1,10 @@
-"""The distributed ranking operators against Spark's single-window answers, and the checked
-broadcast of small dimensions."""
+"""The distributed ranking operators against Spark's single-window answers."""
 
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.model import broadcast_if_small
 from orderlens.operators.ranking import exact_ntile, exact_row_number, tile_of
 
 
@@ -57,12 +55,3 @@ def test_tile_of_sizes(spark):
     # n = 7, k = 3: tiles of 3, 2 and 2 rows.
     df = spark.range(1, 8).select(tile_of(F.col("id"), F.lit(7), 3).alias("t"))
     assert [r.t for r in df.orderBy("t").collect()] == [1, 1, 1, 2, 2, 3, 3]
-
-
-def test_broadcast_only_when_checked_small(spark, capsys):
-    small = spark.range(3)
-    large = spark.range(10)
-    assert broadcast_if_small(large, max_rows=5) is large
-    hinted = broadcast_if_small(small, max_rows=5)
-    hinted.explain(True)
-    assert "strategy=broadcast" in capsys.readouterr().out
