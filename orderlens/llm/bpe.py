@@ -32,7 +32,7 @@ from orderlens.llm.text_blocks import text_blocks
 # White_Space property, which leaves out the information separators U+001C to U+001F.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 4 << 20
 _NONE = np.int32(2**31 - 1)
 
 
