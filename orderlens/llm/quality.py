@@ -80,12 +80,16 @@ def score_texts(texts: list[str], net: ConvNet) -> np.ndarray:
 def fit_network(
     texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 16, rate: float = 0.01
 ) -> ConvNet:
-    """Train with Adam on small batches, in a fixed shuffled order."""
+    """Train with Adam on small batches, in a fixed shuffled order.
+
+    Without any text, every document's probability is a half.
+    """
     rng = np.random.default_rng(11)
     net = ConvNet(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32),
                   np.zeros(FILTERS, np.float32),
                   rng.normal(0, 0.3, FILTERS).astype(np.float32), 0.0)
     if len(texts) == 0:
+        net.out[:] = 0
         return net
     prepared = [chunk_bytes([t])[0] for t in texts]
     params = [net.filters, net.filter_bias, net.out, np.zeros(1, np.float32)]
@@ -143,8 +147,10 @@ def train(
         flat = np.concatenate([net.filters.ravel(), net.filter_bias, net.out, [net.out_bias]])
         yield pd.DataFrame({"weights": [flat.astype(np.float32).tobytes()]})
 
-    packed = sample.repartition(1).mapInPandas(fit, "weights binary").first()["weights"]
-    flat = np.frombuffer(packed, np.float32)
+    fitted = sample.repartition(1).mapInPandas(fit, "weights binary").first()
+    if fitted is None:
+        return fit_network([], np.zeros(0))
+    flat = np.frombuffer(fitted["weights"], np.float32)
     size = WIDTH * 256 * FILTERS
     return ConvNet(flat[:size].reshape(WIDTH, 256, FILTERS), flat[size:size + FILTERS],
                    flat[size + FILTERS:-1], float(flat[-1]))
