@@ -89,10 +89,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = F.col("status") == 200
     rows = records.where(F.col("status").isin(200, 304)).select(
         "record_id", canonical_url(F.col("url")).alias("url_key"), "fetched_at",
-        full.alias("full"), lower_names(F.col("headers")).alias("headers"))
+        full.alias("full"), "headers")
     order = ["url_key", "fetched_at", F.desc("full"), "record_id"]
     ranged = stored(
         rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("headers", lower_names(F.col("headers")))
         .withColumn("task", F.spark_partition_id())
         .withColumn("place", F.monotonically_increasing_id()), "revisits")
 
