@@ -31,9 +31,10 @@ def run_order_lines_ingest(
 def run_sales_orders_upsert(
     spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge the arriving order change feed; return the current-orders table."""
+    """Merge the arriving order change feed into the stored current-orders table; return it."""
     paths = S.StreamPaths(root)
     _wait(S.upsert_sales_orders(S.read_stream(spark, source_dir, "sales_orders", files_per_batch), paths))
+    S.compact_current_orders(spark, paths)
     return S.read_current_orders(spark, paths)
 
 

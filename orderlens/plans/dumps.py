@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.dump import load_dump_table, rejected_inserts
+from orderlens.sources.dump import load_dump_table, rejected_inserts, restore_tables
+
+DUMP_KEYS = {
+    "order_details": ["order_id", "product_id"], "customers": ["customer_id"],
+    "shippers": ["shipper_id"], "shippers_tmp": ["shipper_id"],
+}
 
 
 def dump_order_details(dump_lines: DataFrame, out_root: str) -> DataFrame:
@@ -31,3 +36,18 @@ def dump_shippers(dump_lines: DataFrame, out_root: str) -> DataFrame:
 def dump_rejects(dump_lines: DataFrame) -> DataFrame:
     """Every insert line of the four dumped tables that does not load, with its reason."""
     return rejected_inserts(dump_lines)
+
+
+def dump_restore(dump_lines: DataFrame, out_root: str) -> DataFrame:
+    """Restore all dumped tables under ``out_root``; what became of each file's insert lines.
+
+    One row per file and table. The counts are those of a restore into empty tables, so restoring
+    the same dumps again gives the same rows, although it then stores nothing new.
+    """
+    outcome = restore_tables(dump_lines, out_root, DUMP_KEYS)
+    return outcome.groupBy("file_name", "table_name").agg(
+        F.count(F.lit(1)).alias("insert_lines"),
+        F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
+        F.count_if(F.col("reason") != "repeated_key").alias("rejected_rows"),
+        F.count_if(F.col("reason") == "repeated_key").alias("repeated_keys"),
+    )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
 from orderlens.plans import (
-    adhoc, approx, audit, checks, continuous, customers, dumps, learning, logistics, products,
-    refresh, reports, sales, staff,
+    adhoc, approx, audit, checks, continuous, customers, dashboard, dumps, forecast, learning,
+    logistics, products, refresh, reports, sales, staff,
 )
 from orderlens.session import checkpoint_root, new_work_dir
 from orderlens.sources.sinks import publish_table, upsert_versions
@@ -358,6 +358,17 @@ def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.stock_cover(load_model(spark, base_dir))
 
 
+def category_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per category for the next twelve months, beside last year's forecast and sales."""
+    return forecast.category_sales_forecast(load_model(spark, base_dir))
+
+
+def dashboard_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard tables, stored; returns the sales lines."""
+    return dashboard.dashboard_sales_model(
+        load_model(spark, base_dir), new_work_dir(spark, "dashboard"))
+
+
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product pairs that share at least five orders, with their lift."""
     return products.products_bought_together(load_model(spark, base_dir))
@@ -386,6 +397,11 @@ def load_dump_shippers(spark: SparkSession, base_dir: str) -> DataFrame:
     return dumps.dump_shippers(_raw(spark, base_dir).dump_lines, new_work_dir(spark, "dump"))
 
 
+def dump_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All dumped tables restored, each key once; insert lines counted by outcome."""
+    return dumps.dump_restore(_raw(spark, base_dir).dump_lines, new_work_dir(spark, "dump"))
+
+
 def dump_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dump insert lines that cannot load, with the first failing check."""
     return dumps.dump_rejects(_raw(spark, base_dir).dump_lines)

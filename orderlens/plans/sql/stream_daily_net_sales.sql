@@ -1,15 +1,14 @@
-WITH lines AS (SELECT DISTINCT * FROM order_lines),
-dated AS (
-    SELECT order_id, max(order_date) AS order_date
+WITH newest AS (
+    SELECT order_id, arg_max(struct_pack(d := order_date), loaded_at).d AS order_date
     FROM sales_orders
-    WHERE order_date IS NOT NULL
     GROUP BY order_id
 )
 SELECT
-    d.order_date,
+    n.order_date,
     count(*)::BIGINT AS line_rows,
     sum(l.quantity)::BIGINT AS quantity,
     sum(l.unit_price * l.quantity * (1 - l.discount))::DECIMAL(38, 4) AS net
-FROM lines l
-JOIN dated d ON d.order_id = l.order_id
-GROUP BY d.order_date
+FROM (SELECT DISTINCT * FROM order_lines) l
+JOIN newest n USING (order_id)
+WHERE n.order_date IS NOT NULL
+GROUP BY n.order_date

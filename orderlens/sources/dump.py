@@ -20,6 +20,7 @@ are ignored. The work is a narrow map over the lines, so it scales with the dump
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -198,3 +199,39 @@ def load_dump_table(
         repeated, appended = refused.report, False
     return {"rows": rows, "rejects": spark.read.parquet(rejects), "repeated": repeated,
             "appended": appended}
+
+
+def restore_tables(dump_lines: DataFrame, out_root: str, keys: dict[str, list[str]]) -> DataFrame:
+    """Append to each stored table of ``keys`` the dumped rows whose key it does not hold yet.
+
+    Of the valid lines that share a key, the first by file name, line number and line id counts.
+    Every other line is kept in ``<table>_quarantine`` with the check it failed, or with
+    ``repeated_key``. Returns each insert line's file, table and ``reason`` (null: it counts).
+    A restore that stopped midway can be run again.
+    """
+    from orderlens.sources.sinks import append_new_keys, publish_table
+
+    spark, root = dump_lines.sparkSession, out_root.rstrip("/")
+    outcomes = []
+    for table, key in keys.items():
+        parsed = parse_inserts(dump_lines, table)
+        parsed = spark.read.schema(parsed.schema).parquet(
+            publish_table(parsed, root, f"{table}_parsed"))
+        # A minimum per key combines before the shuffle, so a key on very many lines is no burden.
+        first = parsed.filter(F.col("reason").isNull()).groupBy(*key).agg(
+            F.min(F.struct("file_name", "line_no", "line_id")).alias("at")
+        ).select("at.line_id", F.lit(True).alias("is_first"))
+        reason = F.when(F.col("reason").isNull() & F.col("is_first").isNull(), F.lit("repeated_key"))
+        marked = parsed.join(first, "line_id", "left").withColumn(
+            "reason", F.coalesce("reason", reason)).drop("is_first")
+        marked = spark.read.schema(marked.schema).parquet(
+            publish_table(marked, root, f"{table}_outcomes"))
+        append_new_keys(
+            marked.filter(F.col("reason").isNull()).select(*[f.name for f in DUMP_TABLES[table]]),
+            f"{root}/{table}", key)
+        publish_table(
+            marked.filter(F.col("reason").isNotNull()).select(
+                "line_id", "file_name", "line_no", "table_name", "reason", "line"),
+            root, f"{table}_quarantine")
+        outcomes.append(marked.select("file_name", "table_name", "reason"))
+    return reduce(DataFrame.unionByName, outcomes)

@@ -107,3 +107,12 @@ def append_rows(
         report = df.sparkSession.createDataFrame([], "table_name string, key_text string, rows bigint")
     df.write.mode("append").parquet(path)
     return report
+
+
+def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df``, one per key, whose key the Parquet table at ``path`` lacks."""
+    fs, p = _fs(df.sparkSession, path)
+    if fs.exists(p):
+        stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*keys)
+        df = df.join(stored, keys, "left_anti")
+    df.write.mode("append").parquet(path)

@@ -1,13 +1,13 @@
 """Continuous versions of the order model and reports, built on Structured Streaming.
 
 Each stream reads arriving table files with the declared schema, keeps whatever it must
-remember between micro-batches in the state store (repeats already seen, orders still
-waiting for their lines, per-customer totals), and writes results so that a stop and restart
+remember between micro-batches in the state store (the rows already seen), and writes results so that a stop and restart
 at any point resumes from the recorded progress with nothing lost or counted twice.
 """
 
 from orderlens.streaming.streams import (
     StreamPaths,
+    compact_current_orders,
     customer_last_order_stream,
     daily_net_sales_stream,
     ingest_order_lines,
@@ -24,6 +24,7 @@ from orderlens.streaming.streams import (
 
 __all__ = [
     "StreamPaths",
+    "compact_current_orders",
     "customer_last_order_stream",
     "daily_net_sales_stream",
     "ingest_order_lines",

@@ -5,18 +5,16 @@ Progress and results live under one folder (``StreamPaths``) on shared storage:
 * ``<root>/_progress/<stream>`` -- the checkpoint of each streaming query: offsets of the
   files already taken, commit log and state store. A restart with the same folder resumes
   exactly after the last committed micro-batch.
-* ``<root>/<output>`` -- what the stream stores: an exactly-once Parquet table (file sink),
-  a published table that each batch replaces atomically, or per-batch partial results.
+* ``<root>/<output>`` -- what the stream stores: an exactly-once Parquet table (file sink)
+  or per-batch partial results.
 
-Nothing here waits on a watermark: the contracts of these streams count a line however late
-it or its order arrives, so repeats, waiting lines and waiting orders stay in the state
-store for the life of the stream. The session's state store should be RocksDB
-(``orderlens.session.RECOMMENDED_CONF``), which keeps that state on executor disk and
-checkpoints it incrementally instead of holding it on the JVM heap.
+Nothing here waits on a watermark: a line counts however late it or its order arrives, so the
+rows already seen stay in the state store for the life of the stream. That store is RocksDB,
+which keeps the state on executor disk instead of on the JVM heap.
 
 Per-batch partial results are written to ``.../batch_id=<n>`` with overwrite, so a batch
 that is run again after a failure (foreachBatch is at-least-once) replaces its own earlier
-output instead of adding to it; readers then sum the partials.
+output instead of adding to it; readers then merge the partials.
 """
 
 from __future__ import annotations
@@ -49,14 +47,21 @@ _KPI_PARTIAL_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-_DAILY_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("order_date", T.DateType()),
+_ORDER_TOTAL_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
     T.StructField("line_rows", T.LongType()),
     T.StructField("quantity", T.LongType()),
     T.StructField("net", T.DecimalType(38, 4)),
     T.StructField("batch_id", T.LongType()),
 ])
 
+_ORDER_DATE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 _CUSTOMER_PARTIAL_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("order_count", T.LongType()),
@@ -156,36 +161,49 @@ def read_ingested_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # ------------------------------------------------------------------ order upsert
 
+_VERSION_SCHEMA = T.StructType([*SCHEMAS["sales_orders"], T.StructField("batch_id", T.LongType())])
+
 
 def upsert_sales_orders(
     orders: DataFrame, paths: StreamPaths, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge each batch of order versions into the published table ``sales_orders_current``.
+    """Store the newest version of each order that a batch brings, under the batch's id.
 
-    Each batch publishes a new complete version: the previous version and the batch merged
-    to the greatest ``loaded_at`` per order, so an older version that arrives late never
-    wins. Merging is idempotent, so a re-delivered batch leaves the table as it was, and a
-    version only becomes visible once fully written.
+    A batch costs as much as its own rows, however large the table has become.
+    ``read_current_orders`` merges the stored versions to the greatest ``loaded_at`` per order,
+    so an older version that arrives late never wins, and ``compact_current_orders`` keeps the
+    number of batches to merge small.
     """
-    columns = SCHEMAS["sales_orders"].fieldNames()
-    root, name = paths.root, "sales_orders_current"
+    folder = paths.output("order_versions")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        previous = read_published(spark, root, name, SCHEMAS["sales_orders"])
-        combined = batch if previous is None else previous.unionByName(batch)
-        publish_table(current_orders(combined).select(*columns), root, name)
+    def add_versions(batch: DataFrame, batch_id: int) -> None:
+        _write_partial(current_orders(batch), folder, batch_id)
 
-    writer = orders.writeStream.foreachBatch(merge)
-    return _start(writer, paths, "sales_orders_upsert", trigger)
+    return _start(orders.writeStream.foreachBatch(add_versions), paths, "sales_orders_upsert", trigger)
+
+
+def _merged_versions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The last compacted table merged with the batches stored since."""
+    later = _read_partials(spark, paths.output("order_versions"), _VERSION_SCHEMA)
+    compacted = read_published(spark, paths.root, "sales_orders_current", _VERSION_SCHEMA)
+    if compacted is None:
+        return current_orders(later)
+    # The newest batch in the table may be older than the newest one merged; merging a batch
+    # again changes nothing.
+    newest = compacted.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        later = later.filter(F.col("batch_id") > newest)
+    return current_orders(compacted.unionByName(later))
+
+
+def compact_current_orders(spark: SparkSession, paths: StreamPaths) -> None:
+    """Publish the merged orders as a new version of the table ``sales_orders_current``."""
+    publish_table(_merged_versions(spark, paths), paths.root, "sales_orders_current")
 
 
 def read_current_orders(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The newest complete version of the merged orders table."""
-    current = read_published(spark, paths.root, "sales_orders_current", SCHEMAS["sales_orders"])
-    return current if current is not None else spark.createDataFrame([], SCHEMAS["sales_orders"])
+    """One row per order after the last committed batch: its newest version."""
+    return _merged_versions(spark, paths).select(*SCHEMAS["sales_orders"].fieldNames())
 
 
 # ------------------------------------------------------------------ running KPI totals
@@ -275,45 +293,51 @@ def read_kpi_totals_by_batch(spark: SparkSession, paths: StreamPaths) -> DataFra
 
 def daily_net_sales_stream(
     lines: DataFrame, orders: DataFrame, paths: StreamPaths, trigger: dict | None = None,
-) -> StreamingQuery:
-    """Join each new distinct line to its order's date and add it to that day's totals.
+) -> list[StreamingQuery]:
+    """Start the two streams behind the daily totals.
 
-    The stream-stream join keeps, in state, the lines still waiting for their order and the
-    orders already seen, so a line and its order may arrive in any order and any batch. An
-    order joins once (its first version with a date); each batch stores the per-day sums of
-    the lines it matched, so earlier days grow when late rows arrive.
+    One stores, per batch, what its new distinct lines add to each order; the other stores the
+    date of the newest version of each order in the batch. Neither waits for the other: the
+    reader brings an order's lines and its date together, so lines may come before their order,
+    and move to another day when a newer version of the order names one.
     """
-    folder = paths.output("daily_partials")
-    distinct = lines.dropDuplicates()
-    dated = (
-        orders.filter(F.col("order_date").isNotNull())
-        .select("order_id", "order_date")
-        .dropDuplicates(["order_id"])
-    )
-    matched = distinct.join(dated, "order_id", "inner")
+    totals, dates = paths.output("order_totals"), paths.output("order_dates")
 
-    def add_days(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("order_date").agg(
+    def add_totals(batch: DataFrame, batch_id: int) -> None:
+        _write_partial(batch.groupBy("order_id").agg(
             F.count(F.lit(1)).cast("long").alias("line_rows"),
             F.sum("quantity").cast("long").alias("quantity"),
             F.sum(net_amount()).cast("decimal(38,4)").alias("net"),
-        )
-        _write_partial(partial, folder, batch_id)
+        ), totals, batch_id)
 
-    writer = matched.writeStream.outputMode("append").foreachBatch(add_days)
-    return _start(writer, paths, "daily_net_sales", trigger)
+    def add_dates(batch: DataFrame, batch_id: int) -> None:
+        _write_partial(current_orders(batch), dates, batch_id)
 
+    versions = orders.select("order_id", "order_date", "loaded_at")
+    return [
+        _start(lines.dropDuplicates().writeStream.foreachBatch(add_totals), paths,
+               "daily_lines", trigger),
+        _start(versions.writeStream.foreachBatch(add_dates), paths, "daily_orders", trigger),
+    ]
 
-def read_daily_net_sales(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Per-day totals over every committed batch."""
-    partials = _read_partials(spark, paths.output("daily_partials"), _DAILY_PARTIAL_SCHEMA)
-    return partials.groupBy("order_date").agg(
+
+def _daily_sums(df: DataFrame, key: str) -> DataFrame:
+    return df.groupBy(key).agg(
         F.sum("line_rows").cast("long").alias("line_rows"),
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("net").cast("decimal(38,4)").alias("net"),
     )
 
 
+def read_daily_net_sales(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Per-day totals over every committed batch, by the date in each order's newest version."""
+    totals = _read_partials(spark, paths.output("order_totals"), _ORDER_TOTAL_SCHEMA)
+    versions = _read_partials(spark, paths.output("order_dates"), _ORDER_DATE_SCHEMA)
+    dated = current_orders(versions).filter(F.col("order_date").isNotNull())
+    per_order = _daily_sums(totals, "order_id")
+    return _daily_sums(per_order.join(dated.select("order_id", "order_date"), "order_id"), "order_date")
+
+
 # ------------------------------------------------------------------ customer last order
 
 

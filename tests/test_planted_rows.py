@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.model import Model
-from orderlens.plans import approx, audit, products, reports, staff
+from orderlens.plans import approx, audit, dumps, forecast, products, reports, staff
 from orderlens.plans.learning import cluster_rfm
 from orderlens.sources.dump import load_dump_table, rejected_inserts
-from orderlens.sources.sinks import upsert_versions
+from orderlens.sources.sinks import read_published, upsert_versions
 from orderlens.sources.tables import SCHEMAS
 
 
@@ -144,3 +144,42 @@ def test_upsert_gives_the_same_table_in_any_batches(spark, tmp_path):
 
     late = [rows.where("v = 3"), rows.where(F.col("v") < 3), rows.where("v = 2")]
     assert state("a", [rows]) == state("b", late) == [(1, 3, "new"), (2, 1, "only")]
+
+
+def test_restore_stores_each_key_once_and_accounts_for_every_line(spark, tmp_path):
+    text = [("b", 1, "(1, 'late', NULL)"), ("a", 2, "(1, 'second', NULL)"), ("a", 1, "(1, 'first', NULL)"),
+            ("a", 3, "('x', 'bad', NULL)"), ("b", 2, "(2, 'two', '5')")]
+    lines = spark.createDataFrame(
+        [(i, f, n, f"INSERT INTO shippers VALUES {v};") for i, (f, n, v) in enumerate(text)],
+        SCHEMAS["dump_lines"])
+    for _ in range(2):  # restoring again stores nothing new and reports the same
+        found = {tuple(r) for r in dumps.dump_restore(lines, str(tmp_path)).collect()}
+        assert found == {("a", "shippers", 3, 1, 1, 1), ("b", "shippers", 2, 1, 0, 1)}
+        stored = spark.read.parquet(f"{tmp_path}/shippers").collect()
+        assert sorted((r.shipper_id, r.company_name) for r in stored) == [(1, "first"), (2, "two")]
+    kept = read_published(spark, str(tmp_path), "shippers_quarantine").collect()
+    assert sorted((r.line_id, r.reason) for r in kept) == [(0, "repeated_key"), (1, "repeated_key"), (3, "cast")]
+
+
+def test_forecast_follows_growth_and_season(spark):
+    noon = datetime(2024, 6, 1, 12)
+    months = [(year, month) for year in range(2020, 2025) for month in range(1, 13)]
+    units = {(y, m): (y - 2019) * (30 if m == 12 else 10) for y, m in months}
+    model = Model(SimpleNamespace(
+        order_lines=table(spark, "order_lines", [
+            {"order_id": y * 100 + m, "product_id": 1, "quantity": q, "loaded_at": noon}
+            for (y, m), q in units.items()]),
+        sales_orders=table(spark, "sales_orders", [
+            {"order_id": y * 100 + m, "order_date": date(y, m, 9), "ship_address": "a",
+             "ship_city": "b", "ship_country": "c", "loaded_at": noon} for y, m in months]),
+        product_catalog=table(spark, "product_catalog", [
+            {"product_id": 1, "product_name": "p", "category_id": 1, "units_in_stock": 0,
+             "reorder_level": 0, "discontinued": 0}]),
+        product_categories=table(spark, "product_categories", [
+            {"category_id": 1, "category_name": "c"}]),
+    ))
+    rows = forecast.category_sales_forecast(model).orderBy("month").collect()
+    assert [r.month for r in rows] == [date(y, m, 1) for y in (2024, 2025) for m in range(1, 13)]
+    assert [r.actual_units for r in rows] == [units[2024, m] for m in range(1, 13)] + [None] * 12
+    assert [r.forecast_units for r in rows] == pytest.approx(
+        [n * (30 if m == 12 else 10) for n in (5, 6) for m in range(1, 13)])

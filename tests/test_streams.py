@@ -49,7 +49,8 @@ def order(o, cust, odate, day, freight="1.00"):
 # Made-up arrivals. Lines: replays inside one file and across files, a product repeated on
 # an order in two distinct rows, a null discount, lines before their order, a line whose
 # order never arrives. Orders: an older version arriving after a newer one, trailing blanks
-# and a null customer id, a version without a date, an exact repeat in a later file.
+# and a null customer id, an exact repeat in a later file, a newer version that names another
+# day, versions without a date before and after a dated one.
 LINE_FILES = [
     [line(1, 10, "5.00", 2, "0.10", 1), line(1, 10, "5.00", 2, "0.10", 1), line(2, 11, "3.50", 1, "0", 1)],
     [line(1, 10, "5.00", 2, "0.10", 1), line(1, 10, "5.00", 3, "0.10", 2), line(3, 12, "9.99", 4, None, 2)],
@@ -61,7 +62,8 @@ ORDER_FILES = [
     [order(1, "ALFKI", dt.date(2024, 1, 1), 2, "4.00"), order(3, None, dt.date(2024, 1, 3), 2)],
     [order(4, "ALFKI", None, 3), order(2, "BONAP  ", dt.date(2024, 1, 3), 1)],
     [order(4, "ALFKI", dt.date(2024, 2, 1), 4), order(5, "CACTU", dt.date(2024, 1, 3), 4),
-     order(6, "BONAP", dt.date(2024, 1, 9), 4)],
+     order(6, "BONAP", dt.date(2024, 1, 9), 4), order(3, None, dt.date(2024, 1, 8), 6),
+     order(5, "CACTU", None, 7)],
 ]
 
 
@@ -111,15 +113,14 @@ def expected_kpis():
 
 
 def expected_daily():
-    dates = {}
-    for r in all_orders():
-        if r[3] is not None:
-            dates.setdefault(r[0], r[3])
+    dates = {r[0]: r[3] for r in expected_current_orders() if r[3] is not None}
     out = {}
     for o, _, p, q, d, _ in set(all_lines()):
         if o in dates:
-            n, qty, net = out.get(dates[o], (0, 0, D(0)))
-            out[dates[o]] = (n + 1, qty + q, net + (p * q * (1 - d) if d is not None else D(0)))
+            n, qty, net = out.get(dates[o], (0, 0, None))
+            if d is not None:
+                net = (net or D(0)) + p * q * (1 - d)
+            out[dates[o]] = (n + 1, qty + q, net)
     return [(k, *v) for k, v in out.items()]
 
 
