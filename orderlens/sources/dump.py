@@ -178,9 +178,10 @@ def load_dump_table(
     """Load one dumped table into ``<out_root>/<table>``, quarantining failing lines.
 
     First the typed rows are staged in ``<table>_staged`` and rejected lines kept, with their
-    reason, in ``<table>_rejects``, each as a new version. Then the staged rows are appended to the table, if each ``key`` (when given) occurs
-    once in them and the stored rows together. Otherwise nothing is appended and ``repeated``
-    lists the keys at fault. ``rows`` are the staged rows, ``appended`` tells whether they went in.
+    reason, in ``<table>_rejects``, each as a new version. Then the staged rows are appended to
+    the table, if each ``key`` (when given) occurs once in them and the stored rows together.
+    Otherwise nothing is appended and ``repeated`` lists the keys at fault. ``rows`` are the
+    staged rows, ``appended`` tells whether they went in.
     """
     from orderlens.sources.sinks import KeyCheckFailed, append_rows, publish_table
 

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.model import Model
-from orderlens.plans import approx, audit, dumps, forecast, products, reports, staff
+from orderlens.operators.model import Model, load_model
+from orderlens.plans import approx, audit, dashboard, dumps, forecast, products, reports, staff
 from orderlens.plans.learning import cluster_rfm
 from orderlens.sources.dump import load_dump_table, rejected_inserts
 from orderlens.sources.sinks import read_published, upsert_versions
@@ -183,3 +183,18 @@ def test_forecast_follows_growth_and_season(spark):
     assert [r.actual_units for r in rows] == [units[2024, m] for m in range(1, 13)] + [None] * 12
     assert [r.forecast_units for r in rows] == pytest.approx(
         [n * (30 if m == 12 else 10) for n in (5, 6) for m in range(1, 13)])
+
+
+def test_dashboard_keys_find_one_row_each(spark, odd_dir, tmp_path):
+    raw = load_model(spark, odd_dir)
+    root, runs = str(tmp_path), []
+    for _ in range(2):
+        lines = dashboard.dashboard_sales_model(raw, root)
+        orders = read_published(spark, root, "orders")
+        assert orders.count() == orders.select("order_id").distinct().count()
+        runs.append((lines.count(), orders.agg(F.sum("freight")).first()[0]))
+    assert runs[0] == runs[1]
+    for name, key in (("customers", "customer_id"), ("suppliers", "supplier_id"), ("carriers", "shipper_id"),
+                      ("categories", "category_id"), ("employees", "employee_id")):
+        keyed = lines.filter(F.col(key).isNotNull())
+        assert keyed.join(read_published(spark, root, name).select(key), key).count() == keyed.count()
