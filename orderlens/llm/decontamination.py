@@ -33,6 +33,11 @@ def words_of(text: str) -> Column:
     return F.filter(F.split(blank, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
 
 
+def plain_word(word: Column) -> Column:
+    """The word in lower case without outer punctuation."""
+    return F.lower(F.btrim(word, F.lit(".,;:!?\"'()[]")))
+
+
 def template_words(words: Column) -> Column:
     """Each word's template: a placeholder, or the word in lower case without punctuation.
 
@@ -46,7 +51,7 @@ def template_words(words: Column) -> Column:
             capital & ~opens, "<name>").when(plain.isin(UNITS), "<unit>").otherwise(plain)
 
     # Trimmed in a step of its own, as Spark repeats what a lambda uses more than once.
-    trimmed = F.transform(words, lambda word: F.lower(F.btrim(word, F.lit(".,;:!?\"'()[]"))))
+    trimmed = F.transform(words, lambda word: plain_word(word))
     return bind(trimmed, lambda plain: F.transform(
         words, lambda word, i: template(word, i, F.get(plain, i))))
 
@@ -108,8 +113,9 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
         F.transform(
             F.sequence(F.col("first"), F.col("end") - 1),
             lambda i: F.struct(
-                F.get("item_template", i).alias("kind"), F.get("item_words", i).alias("asked"),
-                F.get(doc_words, (i + F.col("shift")).cast("int")).alias("found"))),
+                F.get("item_template", i).alias("kind"),
+                plain_word(F.get("item_words", i)).alias("asked"),
+                plain_word(F.get(doc_words, (i + F.col("shift")).cast("int"))).alias("found"))),
         lambda s: s["kind"].isin("<number>", "<name>", "<unit>")))
     pairs = aligned.withColumn("slots", F.array_distinct(slots))
     consistent = (F.size("slots") == F.size(F.array_distinct("slots.asked"))) & (

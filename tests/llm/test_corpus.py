@@ -78,6 +78,15 @@ def test_reworded_questions_are_found_and_inconsistent_ones_are_not(spark, odd_d
     assert decontamination.leaked_questions(docs, benchmark.where("false")).count() == 0
 
 
+def test_questions_are_found_without_case_and_punctuation(spark):
+    question = "A made-up rod is 12 in long, and a cut takes 3 in. How many in. are left of the rod?"
+    copy = "a made-up rod is 12 in long and a cut takes 3 in how many in are left of the rod"
+    docs = spark.createDataFrame([(0, copy)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontamination.leaked_questions(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.words) for r in found] == [(0, 7, 21)]
+
+
 # ---------------------------------------------------------------- shards
 
 
