@@ -2,10 +2,10 @@
 
 Texts are turned into templates: numbers, names and units of measure become typed
 placeholders, other words lose case and outer punctuation. Windows of template words are
-hashed and joined to the windows of the benchmark. For every stretch that matches, the words
-behind the placeholders must correspond one to one between question and document: a value
-that stays the same in the question also stays the same in the document. Everything is done
-with Spark SQL functions.
+hashed and joined to the windows of the benchmark. In every stretch that matches, a value behind
+a placeholder that stays the same in the question must also stay the same in the document.
+Different values may become equal, as small numbers often do. Everything is done with Spark SQL
+functions.
 
 Questions shorter than the window are matched as a whole; below ``SHORTEST`` words they say
 too little and are never matched. Null and empty texts match nothing, and repeated rows give
@@ -118,8 +118,8 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
                 plain_word(F.get(doc_words, (i + F.col("shift")).cast("int"))).alias("found"))),
         lambda s: s["kind"].isin("<number>", "<name>", "<unit>")))
     pairs = aligned.withColumn("slots", F.array_distinct(slots))
-    consistent = (F.size("slots") == F.size(F.array_distinct("slots.asked"))) & (
-        F.size("slots") == F.size(F.array_distinct("slots.found")))
+    asked = F.transform("slots", lambda s: F.struct(s["kind"], s["asked"]))
+    consistent = F.size("slots") == F.size(F.array_distinct(asked))
     return pairs.where(consistent).groupBy("doc_id", "text_hash", "item_id").agg(
         F.max(F.col("end") - F.col("first")).alias("words"))
 

@@ -67,12 +67,13 @@ def test_reworded_questions_are_found_and_inconsistent_ones_are_not(spark, odd_d
         "Quiz: If Peter buys 15 apples for 4 euros each, how many euros does Peter pay in total?",
         "Quiz: If Peter buys 15 apples for 4 euros each, how many pounds does Anna pay in total?",
         "If you like apples, how many do you buy in a year?", None, "",
+        "Quiz: If Peter buys 5 apples for 5 euros each, how many euros does Peter pay in total?",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, QUESTION), (8, None), (9, "Too short")],
                                       "item_id long, text string")
     found = decontamination.leaked_questions(docs.union(docs.limit(1)), benchmark)
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 7), (1, 7)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 7), (1, 7), (6, 7)]
     kept = decontamination.keep_uncontaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     assert decontamination.leaked_questions(docs, benchmark.where("false")).count() == 0
