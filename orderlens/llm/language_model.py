@@ -6,12 +6,14 @@ byte is predicted bit by bit from the bytes before it. For each context, of no b
 the corpus; context-tree weighting mixes the estimates of all depths, each weighted by how
 well stopping at that depth would have coded the training texts.
 
-All training bytes are counted. The ``CONTEXTS`` most frequent contexts are told apart; all
-rarer extensions of a context are counted together as one. So the tree's table has a fixed
-largest size, however large the corpus is, and can be sent to every task.
+All training bytes are counted and all their contexts are told apart, so the model grows with the
+corpus. Where a text's context is new, the longest context known for the bit predicts it. The tree
+is kept as a table with the log-probability of every byte after its context. The contexts of
+``TOP`` bytes part the tree into subtrees, which tasks work out apart; only the few shorter
+contexts are mixed in one place.
 
-Beside it stands a plain word-frequency score. Word counts have no such bound: words that make
-up a large share of the corpus are sent to every task, all others are joined to their counts.
+Beside it stands a plain word-frequency score. Words and bytes in context that make up a large
+share of the corpus are sent to every task, all others are joined to their values.
 
 Null and empty texts hold only the end mark. Repeated rows and repeated ids stay separate.
 """
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,30 +32,38 @@ from pyspark.sql import functions as F
 from orderlens.llm.storage import stored
 from orderlens.llm.text_blocks import SpanHasher, in_fold, text_blocks, word_spans
 
-DEPTH = 5
-CONTEXTS = 1 << 16
+DEPTH = 6
+TOP = 3
 WORD_SHARE = 1 << 17
+GRAM_SHARE = 1 << 23
 BLOCK = 2 << 20
 # Keys that a counting task holds before it merges them, or passes them on if that gains little.
 HELD_KEYS = 2 << 20
+# Keys of whole subtrees that are worked out together.
+TREE_KEYS = 1 << 18
 END_MARK = b"\n"
-_ROOT = 1
-# Kinds of counted keys.
-WORD, GRAM = 0, 1
+# Kinds of counted keys; new grams are those of texts that the model does not learn from.
+WORD, GRAM, NEW_GRAM = 0, 1, 2
+# Words have negative keys, bytes with their context have others.
+WORD_BIT = np.int64(-(1 << 63))
 
 
-@dataclass
-class ContextTree:
-    """``deeper[c, s]``: context ``c`` extended by an older byte, or 0 where it is not told
-    apart; ``log10[c, s]``: the mixed log-probability of the next byte.
+class Nodes(NamedTuple):
+    """Counts of a bit after each context of one length and each start of the byte, and the
+    node's place among those of the next shorter length."""
 
-    ``symbol[byte]`` is a byte's column ``s``. Bytes that the corpus lacks share the last column,
-    which holds the probability of each of them.
-    """
+    zeros: np.ndarray
+    ones: np.ndarray
+    parent: np.ndarray
+
+
+class Mix(NamedTuple):
+    """Probability of a one at each node: the part settled by it and shorter contexts, the weight
+    left to longer ones, and the whole probability if no longer context is known."""
 
-    symbol: np.ndarray
-    deeper: np.ndarray
-    log10: np.ndarray
+    settled: np.ndarray
+    left: np.ndarray
+    final: np.ndarray
 
 
 def byte_stream(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,25 +110,35 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every word's hash, the end of each text counted as a word, and the text it is in."""
     data, starts, ends, owner = word_spans(texts)
     words = SpanHasher(data).spans(starts, ends).view(np.int64)
-    return (np.concatenate([words, np.zeros(len(texts), np.int64)]),
+    return (np.concatenate([words, np.zeros(len(texts), np.int64)]) | WORD_BIT,
             np.concatenate([owner, np.arange(len(texts))]))
 
 
 def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(kind, key, n): counts of words and of bytes with their context over whole texts."""
+    """(key, n, uses): counts of words and of bytes with their context.
+
+    ``n`` counts ``usable`` rows only, ``uses`` all rows. Words of other rows are left out.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {WORD: [], GRAM: []}
+        held: dict[int, list] = {WORD: [], GRAM: [], NEW_GRAM: []}
 
         def passed_on(kind: int) -> pa.RecordBatch:
-            keys, n = held[kind].pop()
+            keys, uses = held[kind].pop()
+            uses = uses.astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys),
-                 pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
+                [pa.array(keys), pa.array(uses * (kind != NEW_GRAM)), pa.array(uses)],
+                names=["key", "n", "uses"])
 
-        for _, texts in text_blocks(batches, text, BLOCK):
-            held[WORD].append(tally(word_hashes(texts)[0]))
-            held[GRAM].append(tally(gram_keys(texts)))
+        for part, texts in text_blocks(batches, text, BLOCK):
+            usable = part.column(part.schema.get_field_index("usable")).to_pylist()
+            known = [t for t, u in zip(texts, usable) if u]
+            new = [t for t, u in zip(texts, usable) if not u]
+            if known:
+                held[WORD].append(tally(word_hashes(known)[0]))
+                held[GRAM].append(tally(gram_keys(known)))
+            if new:
+                held[NEW_GRAM].append(tally(gram_keys(new)))
             for kind, parts in held.items():
                 if sum(len(k) for k, _ in parts) > HELD_KEYS:
                     held[kind] = [tally(*map(np.concatenate, zip(*parts)))]
@@ -129,37 +149,8 @@ def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                 held[kind] = [tally(*map(np.concatenate, zip(*parts)))]
                 yield passed_on(kind)
 
-    found = docs.select(text).mapInArrow(count, "kind int, key long, n long")
-    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-def frequent_contexts(grams: DataFrame) -> DataFrame:
-    """(depth, context, symbols, counts) of the most frequent contexts, at most CONTEXTS."""
-    levels, level = [], grams
-    for depth in range(DEPTH, -1, -1):
-        if depth < DEPTH:
-            mask = F.lit((1 << (8 * (depth + 1))) - 1)
-            level = level.groupBy(F.col("key").bitwiseAND(mask).alias("key")).agg(
-                F.sum("n").alias("n"))
-        levels.append(
-            level.groupBy(F.shiftright("key", 8).alias("context")).agg(
-                F.sum("n").alias("total"),
-                F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n"))
-                .alias("next"))
-            .select(F.lit(depth).alias("depth"), "context",
-                    F.floor(F.log2("total") * 8).alias("size"),
-                    F.col("next.symbol").alias("symbols"), F.col("next.n").alias("counts")))
-    contexts = levels[0]
-    for more in levels[1:]:
-        contexts = contexts.unionByName(more)
-    contexts = stored(contexts, "language-model")
-    room, smallest = CONTEXTS, None
-    for r in contexts.groupBy("size").count().orderBy(F.desc("size")).collect():
-        room -= r["count"]
-        if room < 0:
-            break
-        smallest = r["size"]
-    return contexts.where(F.col("size") >= F.lit(smallest))
+    found = docs.select("usable", text).mapInArrow(count, "key long, n long, uses long")
+    return found.groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -172,115 +163,194 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
             + 1 / (12 * y) - 1 / (360 * y**3) - np.log(steps))
 
 
+_TABLED = np.arange(1 << 16, dtype=float)
+_LOG_GAMMA = {shift: log_gamma(_TABLED + shift) for shift in (0.5, 1.0)}
+
+
+def log_gamma_of(n: np.ndarray, shift: float) -> np.ndarray:
+    """``log_gamma(n + shift)`` of counts; small ones are looked up."""
+    table = _LOG_GAMMA[shift]
+    out = table[np.minimum(n, len(table) - 1)]
+    large = np.flatnonzero(n >= len(table))
+    out[large] = log_gamma(n[large] + shift)
+    return out
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability that a Krichevsky-Trofimov estimator gives to bits with these counts."""
-    return (log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1)
+    return (log_gamma_of(zeros, 0.5) + log_gamma_of(ones, 0.5) - log_gamma_of(zeros + ones, 1.0)
             - math.log(math.pi))
 
 
-def mixed_bits(
-    zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, levels: list[np.ndarray]
-) -> np.ndarray:
-    """Probability of a one for each context (row) and bit position in the byte (column).
+def weigh(levels: list[Nodes], apart: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each level's weights of stopping there, and how well the first level codes the bits (log).
 
-    From the deepest contexts up, a context's own estimate is weighed against coding its
-    extensions apart; from the root down, the estimates are then mixed with these weights.
+    ``levels`` run from short to long contexts. ``apart`` says how well the extensions of the last
+    level code the bits; None if it has none.
     """
-    own = log_kt(zeros, ones)
-    other_zeros, other_ones = zeros.copy(), ones.copy()
-    apart, splits = np.zeros_like(own), np.zeros(len(own), dtype=bool)
-    stop = np.ones_like(own)
-    for rows in reversed(levels):
-        split = apart[rows] + log_kt(other_zeros[rows], other_ones[rows])
-        weighted = np.logaddexp(own[rows], split) - math.log(2)
-        has = splits[rows][:, None]
-        stop[rows] = np.where(has, np.exp(own[rows] - math.log(2) - weighted), 1.0)
-        up = parent[rows]
-        np.add.at(apart, up, np.where(has, weighted, own[rows]))
-        np.subtract.at(other_zeros, up, zeros[rows])
-        np.subtract.at(other_ones, up, ones[rows])
-        splits[up] = True
-    out, settled, left = np.zeros_like(own), np.zeros_like(own), np.ones_like(own)
-    here = (ones + 0.5) / (zeros + ones + 1)
-    other = (other_ones + 0.5) / (np.maximum(other_zeros + other_ones, 0) + 1)
-    for depth, rows in enumerate(levels):
-        before = settled[parent[rows]] if depth else 0.0
-        weight = left[parent[rows]] if depth else np.ones_like(own[rows])
-        settled[rows] = before + weight * stop[rows] * here[rows]
-        left[rows] = weight * (1 - stop[rows])
-        out[rows] = settled[rows] + left[rows] * other[rows]
+    stops = []
+    for nodes in reversed(levels):
+        own = log_kt(nodes.zeros, nodes.ones)
+        if apart is None:
+            weighted, stop = own, np.ones_like(own)
+        else:
+            weighted = np.logaddexp(own, apart) - math.log(2)
+            stop = np.exp(own - math.log(2) - weighted)
+        stops.append(stop)
+        if nodes is not levels[0]:
+            size = int(nodes.parent.max(initial=-1)) + 1
+            apart = np.bincount(nodes.parent, weighted, size)
+    return stops[::-1], weighted
+
+
+def mix_down(levels: list[Nodes], stops: list[np.ndarray], above: Mix) -> Mix:
+    """The mix at the nodes of the last level; ``above`` is that over the first level."""
+    for nodes, stop in zip(levels, stops):
+        settled, left, final = (part[nodes.parent] for part in above)
+        total = nodes.zeros + nodes.ones
+        here = left * (nodes.ones + 0.5) / (total + 1)
+        above = Mix(settled + stop * here, left * (1 - stop),
+                    np.where(total > 0, settled + here, final))
+    return above
+
+
+def shorter(keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with contexts cut to ``depth`` bytes, and each key's place among them."""
+    return np.unique(keys & ((1 << (8 * (depth + 1))) - 1), return_inverse=True)
+
+
+class Subtrees:
+    """The contexts of TOP to DEPTH bytes of some grams; ``n`` may be 0 for new ones."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        order = np.argsort(keys)
+        self.order, self.grams = order, [(keys[order], n[order], None)]
+        for depth in range(DEPTH - 1, TOP - 1, -1):
+            keys, n, _ = self.grams[0]
+            short, place = shorter(keys, depth)
+            total = np.bincount(place, n, len(short)).astype(np.int64)
+            self.grams[0] = keys, n, place
+            self.grams.insert(0, (short, total, None))
+
+    def bit(self, bit: int) -> tuple[np.ndarray, list[Nodes], np.ndarray]:
+        """Keys of the first level's nodes for a bit of the byte, all levels, each gram's node."""
+        levels, node = [], None
+        for keys, n, place in self.grams:
+            start = keys >> (8 - bit)
+            first = np.flatnonzero(np.append(True, start[1:] != start[:-1]))
+            ones = np.add.reduceat(n * ((keys >> (7 - bit)) & 1), first)
+            if node is None:
+                head = keys[first]
+                names = (head >> 8 << 8) | (1 << bit) | ((head & 255) >> (8 - bit))
+                parent = np.arange(len(first))
+            else:
+                parent = node[place[first]]
+            levels.append(Nodes(np.add.reduceat(n, first) - ones, ones, parent))
+            node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+        return names, levels, node
+
+
+def subtree_roots(keys: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Key, code length (log), zeros and ones of every node with a context of TOP bytes."""
+    tree, found = Subtrees(keys, n), []
+    for bit in range(8):
+        names, levels, _ = tree.bit(bit)
+        found.append((names, weigh(levels, None)[1], levels[0].zeros, levels[0].ones))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def mix_top(
+    keys: np.ndarray, weighted: np.ndarray, zeros: np.ndarray, ones: np.ndarray
+) -> tuple[np.ndarray, Mix]:
+    """Keys and mix of the nodes with contexts one byte shorter than those of the subtrees."""
+    levels, apart, names = [], None, None
+    for depth in range(TOP - 1, -1, -1):
+        keys, place = shorter(keys, depth)
+        if apart is None:
+            names, apart = keys, np.bincount(place, weighted, len(keys))
+        else:
+            levels[0] = levels[0]._replace(parent=place)
+        zeros, ones = (np.bincount(place, c, len(keys)).astype(np.int64) for c in (zeros, ones))
+        levels.insert(0, Nodes(zeros, ones, np.zeros(len(keys), np.int64)))
+    start = Mix(np.zeros(1), np.ones(1), np.full(1, 0.5))
+    return names, mix_down(levels, weigh(levels, apart)[0], start)
+
+
+def gram_log10(keys: np.ndarray, n: np.ndarray, names: np.ndarray, top: Mix) -> np.ndarray:
+    """log10 probability of each gram's last byte after the bytes before it."""
+    tree, out = Subtrees(keys, n), np.zeros(len(keys))
+    for bit in range(8):
+        roots, levels, node = tree.bit(bit)
+        at = np.searchsorted(names, roots & ((1 << (8 * TOP)) - 1))
+        levels[0] = levels[0]._replace(parent=at)
+        one = mix_down(levels, weigh(levels, None)[0], top).final[node]
+        is_one = (tree.grams[-1][0] >> (7 - bit)) & 1 == 1
+        out[tree.order] += np.log10(np.clip(np.where(is_one, one, 1 - one), 1e-12, 1))
     return out
 
 
-def build_tree(
-    depth: np.ndarray, context: np.ndarray, used: np.ndarray, counts: np.ndarray
-) -> ContextTree:
-    """The scoring tables from each context's counts of the next byte, one of ``used``.
-
-    Row 0 of the tables stands for no context.
-    """
-    order = np.lexsort((context, depth))
-    depth, context = depth[order], context[order]
-    counts = np.concatenate([np.zeros_like(counts[:1]), counts[order]])
-    size = len(counts)
-    symbol = np.full(256, len(used), dtype=np.int64)
-    symbol[used] = np.arange(len(used))
-    parent, deeper = np.zeros(size, np.int64), np.zeros((size, len(used) + 1), np.int32)
-    levels = []
-    for d in range(DEPTH + 1):
-        rows = np.flatnonzero(depth == d)
-        levels.append(rows + 1)
-        if d and len(rows):
-            above = np.flatnonzero(depth == d - 1)
-            shorter = context[rows] & ((1 << (8 * (d - 1))) - 1)
-            parent[rows + 1] = above[np.searchsorted(context[above], shorter)] + 1
-            deeper[parent[rows + 1], symbol[context[rows] >> (8 * (d - 1))]] = rows + 1
-    log_p = np.zeros((size, len(used) + 1))
-    for bit in range(8):
-        prefix, is_one = used >> (8 - bit), (used >> (7 - bit)) & 1 == 1
-        heads = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
-        for at, end in zip(heads, np.append(heads[1:], len(used))):
-            ones = counts[:, at:end][:, is_one[at:end]].sum(axis=1, keepdims=True).astype(float)
-            zeros = counts[:, at:end].sum(axis=1, keepdims=True) - ones
-            p = np.clip(mixed_bits(zeros, ones, parent, levels), 1e-12, 1 - 1e-12)
-            log_p[:, at:end] += np.log10(np.where(is_one[at:end], p, 1 - p))
-    if len(used) < 256:
-        rest = np.maximum(1 - (10 ** log_p[:, :-1]).sum(axis=1), 1e-12)
-        log_p[:, -1] = np.log10(rest / (256 - len(used)))
-    return ContextTree(symbol, deeper, log_p.astype(np.float32))
-
-
-def learn_tree(grams: DataFrame) -> ContextTree:
-    """The context tree of the counted corpus."""
-    found = frequent_contexts(grams).toArrow()
-    symbols = found["symbols"].combine_chunks()
-    row = np.repeat(np.arange(found.num_rows), np.diff(symbols.offsets.to_numpy()))
-    symbols = symbols.flatten().to_numpy()
-    used = np.unique(symbols)
-    counts = np.zeros((found.num_rows, len(used)), dtype=np.int64)
-    counts[row, np.searchsorted(used, symbols)] = found["counts"].combine_chunks().flatten()
-    return build_tree(found["depth"].to_numpy().astype(np.int64), found["context"].to_numpy(),
-                      used, counts)
-
-
-# Without any training text all bytes are equally likely.
-NO_CORPUS = ContextTree(np.zeros(256, np.int64), np.zeros((2, 1), np.int32),
-                        np.full((2, 1), -math.log10(256), np.float32))
-
-
-def code_texts(texts: list[str], tree: ContextTree) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability of each text, and the number of bytes predicted."""
-    data, starts = byte_stream(texts)
-    real = predicted(len(data), starts)
-    data = tree.symbol[data]
-    context = np.full(len(data), _ROOT, dtype=np.int32)
-    deepest = context
-    for back in range(1, DEPTH + 1):
-        older = np.concatenate([data[:back], data[:-back]])  # the first are padding
-        context = tree.deeper[context, older]
-        deepest = np.maximum(deepest, context)  # longer contexts have higher numbers
-    each = np.where(real, tree.log10[deepest, data], 0).astype(float)
-    return np.add.reduceat(each, starts[:-1]), np.diff(starts) - DEPTH
+def whole_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Key, n and uses of the grams in blocks that part no subtree; they come in its order."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        held.append([batch.column(i).to_numpy() for i in range(4)])
+        if sum(len(part[0]) for part in held) >= TREE_KEYS:
+            rows = [np.concatenate(parts) for parts in zip(*held)]
+            end = np.searchsorted(rows[3], rows[3][-1])
+            if end:
+                yield [column[:end] for column in rows[:3]]
+            held = [[column[end:] for column in rows]]
+    if held:
+        yield [np.concatenate(parts) for parts in zip(*held)][:3]
+
+
+def learn_tree(grams: DataFrame) -> DataFrame:
+    """(key, uses, value): log10 probability of every counted byte after its context."""
+    subtree = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * TOP)) - 1))
+    placed = grams.select("key", "n", "uses", subtree.alias("subtree")).repartition(
+        "subtree").sortWithinPartitions("subtree")
+
+    def roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, _ in whole_subtrees(batches):
+            if len(keys):
+                yield pa.RecordBatch.from_arrays(
+                    list(map(pa.array, subtree_roots(keys, n))),
+                    names=["key", "weighted", "zeros", "ones"])
+
+    found = placed.mapInArrow(roots, "key long, weighted double, zeros long, ones long").toArrow()
+    names, top = mix_top(*(column.to_numpy() for column in found.columns))
+
+    def values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, uses in whole_subtrees(batches):
+            if len(keys):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(uses), pa.array(gram_log10(keys, n, names, top))],
+                    names=["key", "uses", "value"])
+
+    return placed.mapInArrow(values, "key long, uses long, value double")
+
+
+def looked_up(
+    keys: np.ndarray, owner: np.ndarray, table: tuple[np.ndarray, np.ndarray], size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number and sum of the values found for each owner, then the keys not found, with owners."""
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    known, value = table
+    if not len(known):
+        return np.zeros(size, np.int64), np.zeros(size), keys, owner
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    hit = known[at] == keys
+    return (np.bincount(owner[hit], minlength=size), np.bincount(owner[hit], value[at[hit]], size),
+            keys[~hit], owner[~hit])
+
+
+def sorted_table(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, with their values."""
+    found = values.select("key", "value").toArrow()
+    keys, value = found["key"].to_numpy(), found["value"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], value[order].astype(np.float32)
 
 
 def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> DataFrame:
@@ -289,36 +359,35 @@ def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> Data
     Adds ``n_bytes`` (predicted bytes), ``bits_per_byte``, ``score`` (log10 probability),
     ``n_tokens``, ``n_known``, ``train_tokens`` and the word-frequency ``base_score``.
     """
-    counts = stored(corpus_counts(docs.where(usable), text), "language-model")
-    totals = {r["kind"]: r for r in counts.groupBy("kind").agg(
-        F.sum("n").alias("n"), F.count("key").alias("distinct")).collect()}
+    flagged = docs.select(text, F.coalesce(usable, F.lit(False)).alias("usable"))
+    counts = stored(corpus_counts(flagged, text), "language-model")
+    is_word = F.col("key") < 0
+    totals = {r["word"]: r for r in counts.groupBy(is_word.alias("word")).agg(
+        F.sum("uses").alias("uses"), F.count("key").alias("distinct")).collect()}
     train_tokens, vocabulary = (
-        (totals[WORD]["n"], totals[WORD]["distinct"]) if totals else (0, 0))
-    tree = learn_tree(counts.where(F.col("kind") == GRAM).select("key", "n")) if totals else NO_CORPUS
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
-    common = words.where(F.col("n") >= train_tokens / WORD_SHARE).orderBy("key").toArrow()
-    common_keys, common_n = common["key"].to_numpy(), common["n"].to_numpy()
+        (totals[True]["uses"], totals[True]["distinct"]) if True in totals else (0, 0))
+    n_grams = totals[False]["uses"] if totals else 0
+    words = counts.where(is_word).select("key", "uses", F.log10(F.col("n") + 1).alias("value"))
+    grams = stored(learn_tree(counts.where(~is_word)), "language-model")
+    common_words = sorted_table(words.where(F.col("uses") >= train_tokens / WORD_SHARE))
+    common_grams = sorted_table(grams.where(F.col("uses") >= n_grams / GRAM_SHARE))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text, BLOCK):
-            score, n_bytes = code_texts(texts, tree)
+            size = len(texts)
+            n_bytes = np.diff(byte_stream(texts)[1]) - DEPTH
+            _, score, gram, gram_owner = looked_up(
+                gram_keys(texts), np.repeat(np.arange(size), n_bytes), common_grams, size)
             word, owner = word_hashes(texts)
-            n_tokens = np.bincount(owner, minlength=len(texts))
-            n_common, log_common = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            if len(common_keys):
-                at = np.minimum(np.searchsorted(common_keys, word), len(common_keys) - 1)
-                hit = common_keys[at] == word
-                n_common = np.bincount(owner[hit], minlength=len(texts))
-                log_common = np.bincount(
-                    owner[hit], np.log10(common_n[at[hit]] + 1.0), len(texts))
-                word, owner = word[~hit], owner[~hit]
+            n_tokens = np.bincount(owner, minlength=size)
+            n_known, logs, word, owner = looked_up(word, owner, common_words, size)
+            rare, owner = np.concatenate([gram, word]), np.concatenate([gram_owner, owner])
             order = np.argsort(owner, kind="stable")
-            edges = np.searchsorted(owner[order], np.arange(len(texts) + 1))
-            rare = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(word[order]))
+            edges = np.searchsorted(owner[order], np.arange(size + 1))
             yield pa.RecordBatch.from_arrays(
                 [part.column(part.schema.get_field_index("doc_id")), pa.array(n_bytes),
-                 pa.array(score), pa.array(n_tokens), pa.array(n_common), pa.array(log_common),
-                 rare],
+                 pa.array(score), pa.array(n_tokens), pa.array(n_known), pa.array(logs),
+                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(rare[order]))],
                 names=["doc_id", "n_bytes", "score", "n_tokens", "n_known", "logs", "rare"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -327,12 +396,15 @@ def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> Data
             apply, f"doc_id {id_type}, n_bytes long, score double, n_tokens long, n_known long, "
                    "logs double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "language-model")
-    found = coded.select("row", F.explode("rare").alias("key")).join(words, "key").select(
-        "row", F.lit(1).alias("n_known"), F.log10(F.col("n") + 1).alias("logs"))
-    known = coded.select("row", "n_known", "logs").unionByName(found).groupBy("row").agg(
-        F.sum("n_known").alias("n_known"), F.sum("logs").alias("logs"))
+    found = coded.select("row", F.explode("rare").alias("key")).join(
+        words.unionByName(grams).select("key", "value"), "key").select(
+        "row", F.when(is_word, 0.0).otherwise(F.col("value")).alias("score"),
+        is_word.cast("long").alias("n_known"),
+        F.when(is_word, F.col("value")).otherwise(0.0).alias("logs"))
+    known = coded.select("row", "score", "n_known", "logs").unionByName(found).groupBy("row").agg(
+        *[F.sum(c).alias(c) for c in ("score", "n_known", "logs")])
     unit = math.log10(train_tokens + vocabulary + 1)
-    return coded.drop("n_known", "logs", "rare").join(known, "row").select(
+    return coded.drop("score", "n_known", "logs", "rare").join(known, "row").select(
         "doc_id", "n_bytes",
         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"), "score",
         "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),

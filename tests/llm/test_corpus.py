@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -161,11 +162,15 @@ def test_model_is_a_distribution_and_prefers_its_own_language(spark, odd_docs, n
     assert scored[55].bits_per_byte < 1 < 4 < scored[60].bits_per_byte
     assert scored[60].n_known == 1 and scored[55].n_known == 31
     grams, n = language_model.tally(language_model.gram_keys(texts[:50]))
-    tree = language_model.learn_tree(
-        spark.createDataFrame(list(zip(grams.tolist(), n.tolist())), "key long, n long"))
-    used = tree.log10.shape[1] - 1
-    total = (10.0 ** tree.log10[1:, :-1]).sum(axis=1) + (256 - used) * 10.0 ** tree.log10[1:, -1]
-    assert np.allclose(total, 1, atol=1e-4)
+    contexts = np.append(np.unique(grams >> 8), [0x7A7A7A7A7A7A, 0x7A7A7A7A7A20])  # two are new
+    every = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    counts = np.zeros(len(every), np.int64)
+    counts[np.searchsorted(np.sort(every), grams)] = n
+    rows = list(zip(np.sort(every).tolist(), counts.tolist(), counts.tolist()))
+    tree = language_model.learn_tree(spark.createDataFrame(rows, "key long, n long, uses long"))
+    total = tree.groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(F.lit(10.0), "value")).alias("p"))
+    sums = [r.p for r in total.collect()]
+    assert len(sums) == len(contexts) and np.allclose(sums, 1, atol=1e-4)
     rows = language_model.score_documents(odd_docs, F.lit(True)).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 for r in rows)
     untrained = language_model.score_documents(odd_docs, F.lit(False)).collect()
@@ -173,6 +178,20 @@ def test_model_is_a_distribution_and_prefers_its_own_language(spark, odd_docs, n
     assert language_model.score_documents(no_docs, F.lit(True)).count() == 0
 
 
+def test_model_tells_all_contexts_of_six_bytes_apart(spark):
+    rng = random.Random(8)
+    # Made-up words of six letters and a seventh that only all six together determine.
+    words = ["".join("abcdef"[c] for c in (*w, sum(w) % 6)) for w in product(range(6), repeat=6)]
+    texts = [" ".join(rng.sample(words, len(words))) for _ in range(4)]
+    right = rng.sample(words, 2000)
+    wrong = [w[:6] + "bcdefa"["abcdef".index(w[6])] for w in right]
+    docs = spark.createDataFrame(
+        list(enumerate([*texts, " ".join(right), " ".join(wrong)])), "doc_id long, text string")
+    bits = {r.doc_id: r.bits_per_byte for r in language_model.score_documents(
+        docs, F.col("doc_id") < 4).collect()}
+    assert bits[4] < bits[5] - 0.3
+
+
 # ---------------------------------------------------------------- archive revisits
 
 
