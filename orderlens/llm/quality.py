@@ -27,9 +27,8 @@ WIDTH = 6
 FILTERS = 16
 # Chunks that one numpy step works on; bounds the memory of a step.
 STEP = 512
+# Documents below this probability of being good count as poor.
 THRESHOLD = 0.7
-# Documents below this probability of being good are dropped by a filtering stage.
-REJECT_BELOW = 0.3
 TRAINING_ROWS = 6_000
 
 
@@ -170,9 +169,12 @@ def score(docs: DataFrame, net: ConvNet, text: str = "text") -> DataFrame:
     return docs.mapInArrow(apply, schema)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, reject_below: float = REJECT_BELOW) -> DataFrame:
-    """The documents that are not clearly of low quality, columns unchanged."""
-    scored = score(docs, train(docs, labels))
+def keep_good(docs: DataFrame, labels: DataFrame, reject_below: float = THRESHOLD) -> DataFrame:
+    """The documents that do not count as poor, columns unchanged; all if none has a label."""
+    net = train(docs, labels)
+    if not net.out.any():
+        return docs
+    scored = score(docs, net)
     return scored.where(F.col("quality") >= reject_below).select(*docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,13 @@ def test_without_labels_nothing_is_rejected(labelled, odd_docs):
     labels = labelled[1].where("false")
     assert toxicity.keep_clean(odd_docs, labels).count() == odd_docs.count()
     assert quality.keep_good(odd_docs, labels).count() == odd_docs.count()
+
+
+def test_documents_that_count_as_poor_are_dropped(labelled, monkeypatch):
+    docs, labels = labelled
+    undecided = quality.ConvNet(
+        np.zeros((quality.WIDTH, 256, quality.FILTERS), np.float32),
+        np.zeros(quality.FILTERS, np.float32), np.ones(quality.FILTERS, np.float32), 0.0)
+    monkeypatch.setattr(quality, "train", lambda docs, labels: undecided)
+    assert 0.3 < quality.score(docs, undecided).first().quality < quality.THRESHOLD
+    assert quality.keep_good(docs, labels).count() == 0
