@@ -40,6 +40,8 @@ BLOCK = 256
 # Slots in which a task remembers the ids of words, and ids that it remembers before it starts anew.
 SLOT_BITS = 21
 KNOWN_IDS = 1 << 24
+# Ids that are packed or unpacked together, unless one document has more.
+STEP_IDS = 1 << 20
 # Code points end here; special tokens take the numbers after them.
 CODE_POINTS = 0x110000
 # Letters after an apostrophe that are a word of their own with it.
@@ -159,7 +161,7 @@ class Encoder:
 
 
 def encoded(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """(doc_id, tie, ids) for every row; ``tie`` orders rows of equal ids by their text."""
+    """(doc_id, tie, n_tokens, ids) of every row; ``tie`` orders rows of equal ids by their text."""
     kinds = letter_classes()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +170,24 @@ def encoded(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFr
             ids, edges = encoder.encode(texts)
             lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), lists], names=["doc_id", "tie", "ids"])
+                [part.column(0), part.column(1), pa.array(np.diff(edges)), lists],
+                names=["doc_id", "tie", "n_tokens", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.xxhash64(text).alias("tie"), F.col(text))
-    return rows.mapInArrow(apply, f"doc_id {id_type}, tie long, ids array<int>")
+    return rows.mapInArrow(apply, f"doc_id {id_type}, tie long, n_tokens long, ids array<int>")
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], n_ids: str) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``STEP_IDS`` ids, or one document."""
+    for batch in batches:
+        sizes = np.cumsum(batch.column(batch.schema.get_field_index(n_ids)).to_numpy())
+        start = 0
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + STEP_IDS, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def id_counts(rows: DataFrame) -> DataFrame:
@@ -180,14 +195,14 @@ def id_counts(rows: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            n = np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
+        for batch in small_batches(batches, "n_tokens"):
+            n = np.bincount(batch.column(1).flatten().to_numpy(), minlength=len(total))
             n[:len(total)] += total
             total = n
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
-    return rows.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
+    return rows.select("n_tokens", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
         F.sum("n").alias("n"))
 
 
@@ -295,17 +310,16 @@ def write_ids(
     code = canonical_code(ids, lengths)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(2)
-            edges = lists.offsets.to_numpy().astype(np.int64)
-            data, first, in_doc = pack(lists.flatten().to_numpy(), edges - edges[0], code)
-            size = np.diff(edges)
+        for batch in small_batches(batches, "n_tokens"):
+            size = batch.column(2).to_numpy()
+            edges = np.concatenate(([0], np.cumsum(size)))
+            data, first, in_doc = pack(batch.column(3).flatten().to_numpy(), edges, code)
             blocks = -(-size // BLOCK)
             to = np.concatenate(([0], np.cumsum(blocks)))
             step = np.arange(to[-1]) - np.repeat(to[:-1], blocks)
-            offsets = in_doc[np.repeat(edges[:-1] - edges[0], blocks) + step * BLOCK]
+            offsets = in_doc[np.repeat(edges[:-1], blocks) + step * BLOCK]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(size),
+                [*batch.columns[:3],
                  pa.Array.from_buffers(pa.binary(), len(size), [
                      None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(data.tobytes())]),
                  pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(offsets))],
@@ -344,7 +358,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     before = dict(zip([part for part, _ in sizes], np.cumsum([0, *[n for _, n in sizes]]).tolist()))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "n_tokens"):
             part, start, size = (batch.column(i).to_numpy() for i in (1, 2, 3))
             codes, offsets = batch.column(4), batch.column(5)
             first = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:][:len(size) + 1]
@@ -352,7 +366,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
             full = np.full(int(blocks.sum()), BLOCK)
             full[np.cumsum(blocks) - 1] = size - (blocks - 1) * BLOCK
             bits = offsets.flatten().to_numpy() + np.repeat(first[:-1].astype(np.int64) * 8, blocks)
-            ids = unpack(np.frombuffer(codes.buffers()[2], np.uint8), bits, full, code)
+            data = np.frombuffer(codes.buffers()[2], np.uint8)[first[0]:first[-1]]
+            ids = unpack(data, bits - 8 * int(first[0]), full, code)
             edges = np.concatenate(([0], np.cumsum(size)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(start + [before[p] for p in part.tolist()], pa.int64()),
