@@ -160,22 +160,43 @@ class Encoder:
         return np.insert(ids, edges[1:], END_ID), edges + np.arange(len(edges))
 
 
+def binary_column(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The stretches of some bytes between ``edges``."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+        None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``binary_column`` for a column without nulls, which may be a slice."""
+    edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    return data[edges[0]:edges[-1]], edges.astype(np.int64) - edges[0]
+
+
+def id_width(tokenizer: Tokenizer) -> np.dtype:
+    """The smallest unsigned integer that holds every id."""
+    return np.min_scalar_type(max(END_ID, tokenizer.get_vocab_size() - 1))
+
+
 def encoded(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """(doc_id, tie, n_tokens, ids) of every row; ``tie`` orders rows of equal ids by their text."""
-    kinds = letter_classes()
+    """(doc_id, tie, n_tokens, ids) of every row, the ids as bytes of ``id_width``.
+
+    ``tie`` orders rows of equal ``doc_id`` by their text.
+    """
+    kinds, width = letter_classes(), id_width(tokenizer)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer, kinds)
         for part, texts in text_blocks(batches, text):
             ids, edges = encoder.encode(texts)
-            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))
+            packed = binary_column(ids.astype(width), edges * width.itemsize)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(np.diff(edges)), lists],
+                [part.column(0), part.column(1), pa.array(np.diff(edges)), packed],
                 names=["doc_id", "tie", "n_tokens", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.xxhash64(text).alias("tie"), F.col(text))
-    return rows.mapInArrow(apply, f"doc_id {id_type}, tie long, n_tokens long, ids array<int>")
+    return rows.mapInArrow(apply, f"doc_id {id_type}, tie long, n_tokens long, ids binary")
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], n_ids: str) -> Iterator[pa.RecordBatch]:
@@ -190,13 +211,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], n_ids: str) -> Iterator[pa.
             start = stop
 
 
-def id_counts(rows: DataFrame) -> DataFrame:
+def id_counts(rows: DataFrame, width: np.dtype) -> DataFrame:
     """(id, n): how often each id occurs in the ``ids`` of all rows."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in small_batches(batches, "n_tokens"):
-            n = np.bincount(batch.column(1).flatten().to_numpy(), minlength=len(total))
+            n = np.bincount(column_bytes(batch.column(1))[0].view(width), minlength=len(total))
             n[:len(total)] += total
             total = n
         used = np.flatnonzero(total)
@@ -304,7 +325,8 @@ def write_ids(
 ) -> None:
     """Encode every document and write ``path``/codes and the code book ``path``/lengths."""
     rows = stored(encoded(docs, tokenizer, text), "token-ids", compression="zstd")
-    counted = id_counts(rows).orderBy("n", "id").toArrow()  # at most one row an id of the vocabulary
+    width = id_width(tokenizer)
+    counted = id_counts(rows, width).orderBy("n", "id").toArrow()  # at most one row an id of the vocabulary
     ids, n = counted["id"].to_numpy(), counted["n"].to_numpy()
     lengths = code_lengths(n, max(longest, int(len(n)).bit_length()))
     code = canonical_code(ids, lengths)
@@ -313,15 +335,13 @@ def write_ids(
         for batch in small_batches(batches, "n_tokens"):
             size = batch.column(2).to_numpy()
             edges = np.concatenate(([0], np.cumsum(size)))
-            data, first, in_doc = pack(batch.column(3).flatten().to_numpy(), edges, code)
+            data, first, in_doc = pack(column_bytes(batch.column(3))[0].view(width), edges, code)
             blocks = -(-size // BLOCK)
             to = np.concatenate(([0], np.cumsum(blocks)))
             step = np.arange(to[-1]) - np.repeat(to[:-1], blocks)
             offsets = in_doc[np.repeat(edges[:-1], blocks) + step * BLOCK]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3],
-                 pa.Array.from_buffers(pa.binary(), len(size), [
-                     None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(data.tobytes())]),
+                [*batch.columns[:3], binary_column(data, first),
                  pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(offsets))],
                 names=["doc_id", "tie", "n_tokens", "code", "blocks"])
 
@@ -360,14 +380,12 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "n_tokens"):
             part, start, size = (batch.column(i).to_numpy() for i in (1, 2, 3))
-            codes, offsets = batch.column(4), batch.column(5)
-            first = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:][:len(size) + 1]
+            data, first = column_bytes(batch.column(4))
             blocks = -(-size // BLOCK)
             full = np.full(int(blocks.sum()), BLOCK)
             full[np.cumsum(blocks) - 1] = size - (blocks - 1) * BLOCK
-            bits = offsets.flatten().to_numpy() + np.repeat(first[:-1].astype(np.int64) * 8, blocks)
-            data = np.frombuffer(codes.buffers()[2], np.uint8)[first[0]:first[-1]]
-            ids = unpack(data, bits - 8 * int(first[0]), full, code)
+            bits = batch.column(5).flatten().to_numpy() + np.repeat(first[:-1] * 8, blocks)
+            ids = unpack(data, bits, full, code)
             edges = np.concatenate(([0], np.cumsum(size)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(start + [before[p] for p in part.tolist()], pa.int64()),
