@@ -12,8 +12,8 @@ is kept as a table with the log-probability of every byte after its context. The
 ``TOP`` bytes part the tree into subtrees, which tasks work out apart; only the few shorter
 contexts are mixed in one place.
 
-Beside it stands a plain word-frequency score. Words and bytes in context that make up a large
-share of the corpus are sent to every task, all others are joined to their values.
+Beside it stands a plain word-frequency score. Words that make up a large share of the corpus and
+the most used bytes in context are sent to every task, all others are joined to their values.
 
 Null and empty texts hold only the end mark. Repeated rows and repeated ids stay separate.
 """
@@ -35,7 +35,8 @@ from orderlens.llm.text_blocks import SpanHasher, in_fold, text_blocks, word_spa
 DEPTH = 6
 TOP = 3
 WORD_SHARE = 1 << 17
-GRAM_SHARE = 1 << 23
+# Bytes in context that are sent to every task: at most so many of the most used ones.
+SENT_GRAMS = 2 << 20
 BLOCK = 2 << 20
 # Keys that a counting task holds before it merges them, or passes them on if that gains little.
 HELD_KEYS = 2 << 20
@@ -293,12 +294,14 @@ def whole_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarra
     """Key, n and uses of the grams in blocks that part no subtree; they come in its order."""
     held: list[list[np.ndarray]] = []
     for batch in batches:
+        if not batch.num_rows:
+            continue
         held.append([batch.column(i).to_numpy() for i in range(4)])
-        if sum(len(part[0]) for part in held) >= TREE_KEYS:
+        one_subtree = held[0][3][0] == held[-1][3][-1]
+        if sum(len(part[0]) for part in held) >= TREE_KEYS and not one_subtree:
             rows = [np.concatenate(parts) for parts in zip(*held)]
             end = np.searchsorted(rows[3], rows[3][-1])
-            if end:
-                yield [column[:end] for column in rows[:3]]
+            yield [column[:end] for column in rows[:3]]
             held = [[column[end:] for column in rows]]
     if held:
         yield [np.concatenate(parts) for parts in zip(*held)][:3]
@@ -353,6 +356,18 @@ def sorted_table(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], value[order].astype(np.float32)
 
 
+def most_used(grams: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the grams, those with the most uses, by classes of similar use."""
+    size = F.floor(F.log2("uses") * 16)
+    left, least = most, None
+    for row in sorted(grams.groupBy(size.alias("size")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["size"]
+    return grams.where(size >= least) if least is not None else grams.limit(0)
+
+
 def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> DataFrame:
     """Every row's ``doc_id`` with its probability under the model of the ``usable`` rows.
 
@@ -366,11 +381,10 @@ def score_documents(docs: DataFrame, usable: Column, text: str = "text") -> Data
         F.sum("uses").alias("uses"), F.count("key").alias("distinct")).collect()}
     train_tokens, vocabulary = (
         (totals[True]["uses"], totals[True]["distinct"]) if True in totals else (0, 0))
-    n_grams = totals[False]["uses"] if totals else 0
     words = counts.where(is_word).select("key", "uses", F.log10(F.col("n") + 1).alias("value"))
     grams = stored(learn_tree(counts.where(~is_word)), "language-model")
     common_words = sorted_table(words.where(F.col("uses") >= train_tokens / WORD_SHARE))
-    common_grams = sorted_table(grams.where(F.col("uses") >= n_grams / GRAM_SHARE))
+    common_grams = sorted_table(most_used(grams, SENT_GRAMS))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text, BLOCK):
