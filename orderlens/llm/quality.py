@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.llm.expressions import beside_others
 from orderlens.llm.text_blocks import in_fold, labelled_sample, text_blocks
 
 CHUNK = 128
@@ -76,6 +77,13 @@ def score_texts(texts: list[str], net: ConvNet) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(logit.astype(float), -35, 35)))
 
 
+def strongest(chunks: np.ndarray, net: ConvNet) -> tuple[np.ndarray, np.ndarray]:
+    """Place and value of every filter's strongest response in each chunk."""
+    r = responses(chunks, net)
+    where = r.argmax(axis=1)
+    return where, np.take_along_axis(r, where[:, None, :], 1)[:, 0]
+
+
 def fit_network(
     texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 16, rate: float = 0.01
 ) -> ConvNet:
@@ -101,13 +109,9 @@ def fit_network(
             gradients = [np.zeros_like(p) for p in params]
             for i in picked:
                 for_text = prepared[i]
-                # A long text trains on one of its stretches per epoch.
-                if len(for_text) > 32:
-                    start = rng.integers(0, len(for_text) - 31)
-                    for_text = for_text[start:start + 32]
-                r = responses(for_text, net)
-                where = r.argmax(axis=1)
-                top = np.take_along_axis(r, where[:, None, :], 1)[:, 0] + net.filter_bias
+                found = [strongest(for_text[at:at + STEP], net) for at in range(0, len(for_text), STEP)]
+                where, top = map(np.concatenate, zip(*found))
+                top = top + net.filter_bias
                 active = top > 0
                 pooled = np.where(active, top, 0).mean(axis=0)
                 logit = float(pooled @ params[2] + params[3][0])
@@ -174,8 +178,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, reject_below: float = THRESHOL
     net = train(docs, labels)
     if not net.out.any():
         return docs
-    scored = score(docs, net)
-    return scored.where(F.col("quality") >= reject_below).select(*docs.columns)
+    return beside_others(docs, lambda d: score(d, net).where(F.col("quality") >= reject_below))
 
 
 def document_quality(spark, base_dir: str) -> DataFrame:

@@ -67,35 +67,27 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return bind(turned, lambda x: bind(gray_code(x), interleave))
 
 
-def ordered_values(docs: DataFrame, columns: list[str]) -> dict[str, Column]:
-    """A number for each column that sorts as its values do.
-
-    Text is read from the first character on that its smallest and largest value differ in.
-    """
-    text = [c for c in columns if isinstance(docs.schema[c].dataType, T.StringType)]
-    values = {c: F.col(c).cast("double") for c in columns if c not in text}
-    if text:
-        ends = docs.agg(*[f(c).alias(f"{name}{i}") for i, c in enumerate(text)
-                          for name, f in (("low", F.min), ("high", F.max))]).first()
-        for i, c in enumerate(text):
-            low, high = ((ends[f"{name}{i}"] or "").encode() for name in ("low", "high"))
-            shared = next((k for k, (a, b) in enumerate(zip(low, high)) if a != b),
-                          min(len(low), len(high)))
-            rest = F.hex(F.substring(F.col(c).cast("binary"), shared + 1, 6))
-            values[c] = F.conv(F.rpad(rest, 12, "0"), 16, 10).cast("double")
-    return values
-
-
-def curve_position(docs: DataFrame, columns: list[str], bits: int = BITS) -> Column:
+def text_cuts(docs: DataFrame, column: str, tie_break: list[str], cells: int) -> list[str]:
+    """The values of a text column that end its equal-count cells, by whole values."""
+    ranked = exact_row_number(
+        docs.select(F.col(column).alias("_text"), F.struct(*tie_break).alias("_tie")),
+        [F.col("_text").asc_nulls_first(), F.col("_tie")], name="_rank", group_size="_rows")
+    ends = ranked.where(f"_rank * {cells}L div _rows > (_rank - 1) * {cells}L div _rows")
+    return [r["_text"] for r in ends.orderBy("_rank").collect()[:-1]]
+
+
+def curve_position(
+    docs: DataFrame, columns: list[str], tie_break: list[str], bits: int = BITS
+) -> Column:
     """Hilbert index over equal-count cells of ``columns``, cut points taken from all rows."""
-    values = ordered_values(docs, columns)
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = docs.agg(*[F.percentile_approx(v, shares).alias(f"c{i}")
-                      for i, v in enumerate(values.values())]).first()
-    cells = []
-    for i, v in enumerate(values.values()):
-        below = [F.when(v > F.lit(c), 1).otherwise(0) for c in cuts[i] or []]
-        cells.append(sum(below, F.lit(0)))
+    text = [c for c in columns if isinstance(docs.schema[c].dataType, T.StringType)]
+    values = {c: F.col(c) if c in text else F.col(c).cast("double") for c in columns}
+    numbers = [F.percentile_approx(v, shares).alias(c) for c, v in values.items() if c not in text]
+    cuts = docs.agg(*numbers).first().asDict() if numbers else {}
+    cuts |= {c: text_cuts(docs, c, tie_break, 1 << bits) for c in text}
+    cells = [sum([F.when(v > F.lit(cut), 1).otherwise(0) for cut in cuts[c] or []], F.lit(0))
+             for c, v in values.items()]
     return hilbert_index(cells, bits)
 
 
@@ -107,7 +99,7 @@ def curve_shards(
     ``tie_break`` orders documents of one cell combination.
     """
     docs = docs.drop("shard", "slot", "_curve", "_rank", "_rows")
-    placed = docs.withColumn("_curve", curve_position(docs, columns))
+    placed = docs.withColumn("_curve", curve_position(docs, columns, tie_break))
     ranked = exact_row_number(placed, [F.col("_curve"), *map(F.col, tie_break)],
                               name="_rank", group_size="_rows")
     shard = F.expr(f"(_rank - 1) * {shards}L div _rows").cast("int")
