@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.llm.expressions import beside_others
 from orderlens.llm.text_blocks import text_blocks
 
 # Split pattern published with this family of byte-level vocabularies. \s is spelled as the
@@ -224,6 +225,19 @@ def encode_and_decode(docs: DataFrame, v: Vocabulary, text: str = "text") -> Dat
     return docs.mapInArrow(apply, schema)
 
 
+def with_ids(docs: DataFrame, v: Vocabulary) -> DataFrame:
+    """``docs`` with ``token_ids``, and ``round_trip``: whether they give the text again.
+
+    Columns of these two names are replaced, all others stay as they are.
+    """
+    added = {"token_ids": "array<int>", "round_trip": "boolean"}
+    rows = docs.drop(*added).withColumns({c: F.lit(None).cast(t) for c, t in added.items()})
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return beside_others(
+        rows, lambda d: encode_and_decode(d, v).withColumn("round_trip", same),
+        ("doc_id", "text", *added))
+
+
 def document_encodings(spark, base_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of its decoded text."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")

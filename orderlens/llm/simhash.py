@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.components import component_roots
+from orderlens.llm.expressions import beside_others
 from orderlens.llm.storage import stored
 from orderlens.llm.text_blocks import text_blocks
 
@@ -142,6 +143,11 @@ def near_duplicates(
         (F.col("_row") == F.col("_kept")).alias("stays"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One document of every class of near duplicates, columns unchanged."""
+    return beside_others(docs, lambda d: near_duplicates(d).where("stays"))
+
+
 def document_classes(spark, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.llm.expressions import beside_others
 from orderlens.llm.text_blocks import (
     SpanHasher, in_fold, labelled_sample, mix, text_blocks, word_spans,
 )
@@ -150,8 +151,8 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
 def keep_clean(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose toxicity stays below ``threshold``, columns unchanged."""
-    scored = score(docs, train(docs, labels))
-    return scored.where(F.col("toxicity") < threshold).select(*docs.columns)
+    model = train(docs, labels)
+    return beside_others(docs, lambda d: score(d, model).where(F.col("toxicity") < threshold))
 
 
 def document_toxicity(spark, base_dir: str) -> DataFrame:

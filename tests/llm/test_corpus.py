@@ -89,6 +89,23 @@ def test_questions_are_found_without_case_and_punctuation(spark):
     assert [(r.doc_id, r.item_id, r.words) for r in found] == [(0, 7, 21)]
 
 
+def test_leaks_of_number_lists_changed_copies_and_short_questions(spark):
+    """All texts are made up for the test."""
+    asked = ("A train with 12 red cars leaves the old station at 9 and passes 4 small towns. It stops in "
+             "the third one for 12 minutes before the last 30 miles. When does the train arrive?")
+    items = [(1, "Sort these: 4 8 15 16 23 42 99 7"), (2, asked), (3, "Define entropy briefly."),
+             (4, "Compare mountain rivers with desert rivers")]
+    texts = ["Table 1 2 3 4 5 6 7 8 9 10 11 12", "See 4 8 15 16 23 42 99 7 there",
+             "Note: " + asked.replace("12 minutes", "17 minutes"), "Now define entropy briefly, please.",
+             "define the entropy briefly", "and then Compare mountain rivers with desert rivers"]
+    found = decontamination.leaked_questions(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id): r.words for r in found}
+    assert got.keys() == {(1, 1), (2, 2), (3, 3), (5, 4)}
+    assert got[2, 2] == asked.split().index("minutes") - 1 and got[3, 3] == 3
+
+
 # ---------------------------------------------------------------- shards
 
 
@@ -111,6 +128,16 @@ def test_shards_hold_equal_counts(odd_docs, no_docs):
     assert sharding.curve_shards(no_docs, ["rank", "score"], ["doc_id"], 4).count() == 0
 
 
+def test_text_is_ordered_by_whole_values(spark):
+    values = [f"a long shared beginning {i}" for i in range(4)] * 25
+    docs = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(200, "zebra")] * 4,
+                                 "doc_id long, source string")
+    rows = sharding.curve_shards(docs, ["source"], ["doc_id"], 4).collect()
+    of_shard = [{r.source for r in rows if r.shard == i} for i in range(4)]
+    assert all(max(a) <= min(b) for a, b in zip(of_shard, of_shard[1:]))
+    assert max(map(len, of_shard)) <= 3
+
+
 # ---------------------------------------------------------------- nearest neighbours
 
 
