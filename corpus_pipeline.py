@@ -8,7 +8,6 @@ encodes what remains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, decontamination, quality, simhash, toxicity
 from orderlens.llm.storage import stored
@@ -26,7 +25,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies."""
-    return simhash.near_duplicates(docs).where("stays").select(*docs.columns)
+    return simhash.keep_one_of_each(docs)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +36,7 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All columns with the token ids, and whether decoding them gives the text again."""
-    out = bpe.encode_and_decode(docs, bpe.load_vocabulary())
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return out.withColumn("round_trip", same).drop("decoded")
+    return bpe.with_ids(docs, bpe.load_vocabulary())
 
 
 STAGES = [
