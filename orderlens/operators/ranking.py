@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 _PID, _POS = "_rank_range", "_rank_pos"
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and kept in the shared checkpoint folder."""
     from orderlens.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
@@ -60,7 +61,7 @@ def exact_row_number(
             - F.shiftleft(F.col(_PID).cast("long"), 33),
         )
     )
-    ranged = _checkpointed(ranged)
+    ranged = checkpointed(ranged)
 
     stats = ranged.groupBy(*groups, _PID).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(_POS).alias("_first")

@@ -25,7 +25,8 @@ from orderlens.functions.segments import (
     churn_status, discount_behavior, rfm_segment, value_segment,
 )
 from orderlens.operators.model import Model
-from orderlens.operators.ranking import exact_ntile, rerank, top_k
+from orderlens.operators.ranking import rerank, top_k
+from orderlens.operators.selection import ascending, descending, exact_tiles
 from orderlens.plans.common import (
     order_totals, product_categories, sort_desc, sum_as, with_measures,
 )
@@ -304,10 +305,9 @@ def rfm_scores(m: Model, as_of: str = DEFAULT_AS_OF, best_score: int = 1,
     base = rfm_inputs(m, as_of)
     if not keep_company:
         base = base.drop("company_name")
-    tie = F.col("customer_id").asc()
-    scored = exact_ntile(base, [F.col("recency").asc_nulls_last(), tie], 5, "r_score")
-    scored = exact_ntile(scored, [F.col("frequency").desc_nulls_first(), tie], 5, "f_score")
-    scored = exact_ntile(scored, [F.col("monetary").desc_nulls_first(), tie], 5, "m_score")
+    scored = exact_tiles(base, {
+        "r_score": ascending("recency"), "f_score": descending("frequency"),
+        "m_score": descending("monetary")}, "customer_id", 5)
     if best_score == 5:
         scored = scored.select(
             *[c for c in scored.columns if not c.endswith("_score")],
