@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.dump import load_dump_table, rejected_inserts, restore_tables
+from orderlens.sources.dump import (
+    load_dump_table, rejected_inserts, restore_tables, stored_inserts,
+)
 
 DUMP_KEYS = {
     "order_details": ["order_id", "product_id"], "customers": ["customer_id"],
@@ -25,10 +27,12 @@ def dump_customers(dump_lines: DataFrame, out_root: str) -> DataFrame:
 
 def dump_shippers(dump_lines: DataFrame, out_root: str) -> DataFrame:
     """Typed shipper rows of both shipper tables, told apart by ``table_name``."""
+    tables = ("shippers", "shippers_tmp")
+    parsed = stored_inserts(dump_lines, out_root, *tables)
     first, second = (
-        load_dump_table(dump_lines, t, out_root, ["shipper_id"])["rows"].select(
+        load_dump_table(dump_lines, t, out_root, ["shipper_id"], parsed)["rows"].select(
             "line_id", F.lit(t).alias("table_name"), "shipper_id", "company_name", "phone")
-        for t in ("shippers", "shippers_tmp")
+        for t in tables
     )
     return first.unionByName(second)
 

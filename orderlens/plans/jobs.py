@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
 from orderlens.plans import (
-    adhoc, approx, audit, checks, continuous, customers, dashboard, dumps, forecast, learning,
-    logistics, products, refresh, reports, sales, staff,
+    adhoc, approx, as_reported, audit, checks, continuous, customers, dashboard, dumps, forecast,
+    learning, logistics, products, refresh, reports, sales, staff, web_shop,
 )
 from orderlens.session import checkpoint_root, new_work_dir
 from orderlens.sources.sinks import publish_table, upsert_versions
@@ -358,6 +358,22 @@ def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.stock_cover(load_model(spark, base_dir))
 
 
+def stock_for_waiting_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each order not yet shipped gets of the stock at hand, oldest first."""
+    return products.stock_for_waiting_orders(load_model(spark, base_dir))
+
+
+def monthly_sales_as_reported(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every month's sales as they stood at every month-end close."""
+    raw = _raw(spark, base_dir)
+    return as_reported.monthly_sales_as_reported(raw.order_lines, raw.sales_orders)
+
+
+def web_customer_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each web-shop customer's orders over twelve months, and the chance of any."""
+    return web_shop.web_customer_forecast(_raw(spark, base_dir).web_orders)
+
+
 def category_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units per category for the next twelve months, beside last year's forecast and sales."""
     return forecast.category_sales_forecast(load_model(spark, base_dir))

@@ -10,7 +10,7 @@ discount report is net as well; the names are kept because downstream users read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import MONEY_SUM, NET_SUM, order_year, percentage, month_start
@@ -201,6 +201,36 @@ def stock_cover(m: Model, months: int = 12) -> DataFrame:
     )
 
 
+def stock_for_waiting_orders(m: Model) -> DataFrame:
+    """What each order not yet shipped gets of the stock at hand, oldest orders first.
+
+    ``order_ready`` marks orders that get all they want. Each product is shared out by itself, by
+    running totals that hold for any number of orders waiting for it.
+    """
+    waiting = m.orders.filter(F.col("shipped_date").isNull()).select("order_id", "order_date")
+    wanted = m.lines.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").cast("bigint").alias("units_wanted")).filter("units_wanted > 0")
+    stock = m.products.select("product_id", F.greatest("units_in_stock", F.lit(0)).alias("_stock"))
+    rows = wanted.join(waiting, "order_id")
+    # Days before an order's own are summed per product and day; a day's orders then follow by id.
+    day = F.coalesce("order_date", F.lit("9999-12-31").cast("date"))
+    rows = rows.withColumn("_day", day)
+    earlier = Window.partitionBy("product_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("product_id", "_day").agg(F.sum("units_wanted").alias("_units")).select(
+        "product_id", "_day", F.coalesce(F.sum("_units").over(earlier), F.lit(0)).alias("_before"))
+    same_day = Window.partitionBy("product_id", "_day").orderBy("order_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = F.col("_before") + F.coalesce(F.sum("units_wanted").over(same_day), F.lit(0))
+    left = F.greatest(F.coalesce("_stock", F.lit(0)) - before, F.lit(0))
+    shared = rows.join(days, ["product_id", "_day"]).join(stock, "product_id", "left").select(
+        "order_id", "product_id", "units_wanted",
+        F.least("units_wanted", left).cast("bigint").alias("units_from_stock"))
+    short = F.col("units_wanted") - F.col("units_from_stock")
+    return shared.select(
+        "*", short.alias("units_short"),
+        (F.max(short).over(Window.partitionBy("order_id")) == 0).alias("order_ready"))
+
+
 def products_bought_together(m: Model, min_orders: int = 5) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` orders, and their lift.
 

@@ -25,13 +25,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Whole-line form of a single-row insert: table name, then the value list.
-INSERT_LINE = r"^INSERT INTO (\S+) VALUES \((.*)\);$"
+# Whole-line form of a single-row insert: table name, then the value list. Texts may hold any sign,
+# also those that other programs take for line ends.
+INSERT_LINE = r"(?s)^INSERT INTO (\S+) VALUES \((.*)\);\z"
 # One field with the comma before it; commas inside literals do not end it, and a literal
 # that is never closed takes the rest of the line. Possessive
 # repeats keep no way back, so literals of any length are read without deep recursion.
-FIELD = r",((?:[^',]++|'(?:[^']++|'')*+'|'.*+)*+)"
-QUOTED = r"^'(?:[^']++|'')*+'$"
+FIELD = r"(?s),((?:[^',]++|'(?:[^']++|'')*+'|'.*+)*+)"
+QUOTED = r"^'(?:[^']++|'')*+'\z"
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -139,24 +140,42 @@ def _checked(fields) -> tuple[list[Column], Column]:
     return decoded, reason
 
 
+SOURCE = ("line_id", "file_name", "line_no", "line", "table_name")
+
+
 def parse_inserts(dump_lines: DataFrame, *tables: str) -> DataFrame:
-    """Every insert line of ``tables``, which share their fields: typed columns and ``reason``.
+    """Every insert line of ``tables``: where it stands, ``reason``, and its values.
 
-    ``reason`` is null for a line that loads.
+    The values are in a column named as the table, typed; those of other tables are null. ``reason``
+    is null for a line that loads. The text is read and split once for all tables.
     """
-    decoded, reason = _checked(DUMP_TABLES[tables[0]])
-    return insert_lines(dump_lines, tables).select(
-        "line_id", "file_name", "line_no", "line", "table_name", *decoded,
-        reason.alias("reason"),
-    )
+    reason, values = F.lit(None).cast("string"), []
+    for t in tables:
+        decoded, why = _checked(DUMP_TABLES[t])
+        own = F.col("table_name") == t
+        reason = F.when(own, why).otherwise(reason)
+        values.append(F.when(own, F.struct(*decoded)).alias(t))
+    return insert_lines(dump_lines, tables).select(*SOURCE, reason.alias("reason"), *values)
+
+
+def parsed_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """The lines of one table among parsed ones, with its typed columns."""
+    return parsed.filter(F.col("table_name") == table).select(*SOURCE, f"{table}.*", "reason")
+
+
+def stored_inserts(dump_lines: DataFrame, out_root: str, *tables: str) -> DataFrame:
+    """``parse_inserts``, stored as a new version of ``<out_root>/parsed_lines``."""
+    from orderlens.sources.sinks import publish_table
+
+    parsed = parse_inserts(dump_lines, *tables)
+    return dump_lines.sparkSession.read.schema(parsed.schema).parquet(
+        publish_table(parsed, out_root.rstrip("/"), "parsed_lines"))
 
 
 def load_inserts(dump_lines: DataFrame, table: str) -> DataFrame:
     """The lines of ``table`` that load, typed; ``line_id`` names the source line."""
-    fields = DUMP_TABLES[table]
-    return parse_inserts(dump_lines, table).filter(F.col("reason").isNull()).select(
-        "line_id", *[f.name for f in fields]
-    )
+    return parsed_rows(parse_inserts(dump_lines, table), table).filter(
+        F.col("reason").isNull()).select("line_id", *[f.name for f in DUMP_TABLES[table]])
 
 
 def rejected_inserts(dump_lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFrame:
@@ -164,16 +183,13 @@ def rejected_inserts(dump_lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFr
 
     The text is read and split once; each line is checked by the rules of its own table.
     """
-    reason = F.lit(None).cast("string")
-    for t in tables:
-        reason = F.when(F.col("table_name") == t, _checked(DUMP_TABLES[t])[1]).otherwise(reason)
-    return insert_lines(dump_lines, tables).withColumn("reason", reason).filter(
-        F.col("reason").isNotNull()
-    ).select("line_id", "file_name", "line_no", "table_name", "reason", "line")
+    return parse_inserts(dump_lines, *tables).filter(F.col("reason").isNotNull()).select(
+        "line_id", "file_name", "line_no", "table_name", "reason", "line")
 
 
 def load_dump_table(
     dump_lines: DataFrame, table: str, out_root: str, key: list[str] | None = None,
+    parsed: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Load one dumped table into ``<out_root>/<table>``, quarantining failing lines.
 
@@ -181,12 +197,15 @@ def load_dump_table(
     reason, in ``<table>_rejects``, each as a new version. Then the staged rows are appended to
     the table, if each ``key`` (when given) occurs once in them and the stored rows together.
     Otherwise nothing is appended and ``repeated`` lists the keys at fault. ``rows`` are the
-    staged rows, ``appended`` tells whether they went in.
+    staged rows, ``appended`` tells whether they went in. ``parsed`` may hold lines that
+    ``stored_inserts`` has read already.
     """
     from orderlens.sources.sinks import KeyCheckFailed, append_rows, publish_table
 
     spark, root = dump_lines.sparkSession, out_root.rstrip("/")
-    parsed = parse_inserts(dump_lines, table)
+    if parsed is None:
+        parsed = stored_inserts(dump_lines, root, table)
+    parsed = parsed_rows(parsed, table)
     typed = parsed.filter(F.col("reason").isNull()).select(
         "line_id", *[f.name for f in DUMP_TABLES[table]])
     failed = parsed.filter(F.col("reason").isNotNull()).select(
@@ -213,11 +232,9 @@ def restore_tables(dump_lines: DataFrame, out_root: str, keys: dict[str, list[st
     from orderlens.sources.sinks import append_new_keys, publish_table
 
     spark, root = dump_lines.sparkSession, out_root.rstrip("/")
-    outcomes = []
+    every, outcomes = stored_inserts(dump_lines, root, *keys), []
     for table, key in keys.items():
-        parsed = parse_inserts(dump_lines, table)
-        parsed = spark.read.schema(parsed.schema).parquet(
-            publish_table(parsed, root, f"{table}_parsed"))
+        parsed = parsed_rows(every, table)
         # A minimum per key combines before the shuffle, so a key on very many lines is no burden.
         first = parsed.filter(F.col("reason").isNull()).groupBy(*key).agg(
             F.min(F.struct("file_name", "line_no", "line_id")).alias("at")

@@ -68,6 +68,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "dump_lines": _schema(
         ("line_id", _LONG), ("file_name", _STR), ("line_no", _INT), ("line", _STR),
     ),
+    "web_orders": _schema(
+        ("web_order_id", _LONG), ("customer_id", _STR), ("order_date", _DATE), ("items", _INT),
+        ("amount", MONEY),
+    ),
 }
 
 # Declared NOT NULL columns of the order model, per table.
@@ -183,6 +187,7 @@ class RawTables:
     staff_members = property(lambda self: self.table("staff_members"))
     freight_carriers = property(lambda self: self.table("freight_carriers"))
     dump_lines = property(lambda self: self.table("dump_lines"))
+    web_orders = property(lambda self: self.table("web_orders"))
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str) -> RawTables:

@@ -175,3 +175,22 @@ def test_quoting_rules(spark):
     assert str(details[8][3]) == "12.34" and str(details[9][3]) == "12.35"
     assert str(details[9][5]) == "0.26" and 13 not in details and 14 in details
     assert reasons[10] == "cast" and reasons[11] == "null" and reasons[12] == "cast"
+
+
+def test_texts_may_hold_line_separators(spark, tmp_path):
+    """Made-up lines whose texts hold signs that some programs take for line ends."""
+    from orderlens.plans import dumps
+
+    texts = [f"a{sign}b" for sign in ("\r", "\x85", " ", "\x0b", "\n")]
+    lines = [f"INSERT INTO shippers VALUES ({i}, '{t}', NULL);" for i, t in enumerate(texts)]
+    lines += [f"INSERT INTO customers VALUES ('C{i}', '{t}', NULL, 'a city with a long name', NULL, NULL);"
+              for i, t in enumerate(texts)]
+    lines += ["INSERT INTO shippers VALUES (9, 'open', NULL);\x85"]
+    table = spark.createDataFrame(
+        [(i, "f", i, line) for i, line in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
+    got = dumps.dump_shippers(table, str(tmp_path / "a")).collect()
+    assert {r.shipper_id: r.company_name for r in got} == dict(enumerate(texts))
+    assert {(r.line_id, r.reason) for r in dumps.dump_rejects(table).collect()} == {
+        (i + 5, "length") for i in range(5)}
+    restored = {r.table_name: r for r in dumps.dump_restore(table, str(tmp_path / "b")).collect()}
+    assert restored["shippers"].loaded_rows == 5 and restored["customers"].rejected_rows == 5
