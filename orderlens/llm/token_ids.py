@@ -332,6 +332,7 @@ def write_ids(
     code = canonical_code(ids, lengths)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, "n_tokens"):
             size = batch.column(2).to_numpy()
             edges = np.concatenate(([0], np.cumsum(size)))
@@ -341,27 +342,16 @@ def write_ids(
             step = np.arange(to[-1]) - np.repeat(to[:-1], blocks)
             offsets = in_doc[np.repeat(edges[:-1], blocks) + step * BLOCK]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], binary_column(data, first),
+                [batch.column(0), pa.array(np.full(len(size), part)), pa.array(before + edges[:-1]),
+                 batch.column(2), binary_column(data, first),
                  pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(offsets))],
-                names=["doc_id", "tie", "n_tokens", "code", "blocks"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            n = batch.column(2).to_numpy()
-            start = before + np.cumsum(n) - n
-            before += int(n.sum())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.full(len(n), part)), pa.array(start),
-                 *batch.columns[2:]],
-                names=["doc_id", "part", "start", *batch.schema.names[2:]])
+                names=["doc_id", "part", "start", "n_tokens", "code", "blocks"])
+            before += int(edges[-1])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    kept = "n_tokens long, code binary, blocks array<long>"
-    coded = rows.mapInArrow(compress, f"doc_id {id_type}, tie long, {kept}")
-    keys = ["doc_id", "tie"]
-    coded.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
-        place, f"doc_id {id_type}, part long, start long, {kept}").write.parquet(f"{path}/codes")
+    id_type, keys = docs.schema["doc_id"].dataType.simpleString(), ["doc_id", "tie"]
+    rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
+        compress, f"doc_id {id_type}, part long, start long, n_tokens long, code binary, "
+                  "blocks array<long>").write.parquet(f"{path}/codes")
     docs.sparkSession.createDataFrame(
         pa.table({"id": ids, "length": lengths})).coalesce(1).write.parquet(f"{path}/lengths")
 
