@@ -15,6 +15,8 @@ words match them. Null and empty texts match nothing, and repeated rows give one
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,33 +61,42 @@ def capitalised(word: Column) -> Column:
     return word.between("A", "[") & F.substring(word, 2, 1).between("a", "{")
 
 
+def plain_words(words: Column) -> Column:
+    return F.transform(words, lambda word: plain_word(word))
+
+
+def templates(words: Column) -> Column:
+    return bind(plain_words(words), lambda plain: template_words(words, plain))
+
+
 def with_templates(words: Column) -> Column:
     """The plain words and the template words of a text."""
-    return bind(F.transform(words, lambda word: plain_word(word)), lambda plain: F.struct(
+    return bind(plain_words(words), lambda plain: F.struct(
         plain.alias("plain"), template_words(words, plain).alias("template")))
 
 
-def windows(text: Column, length: int) -> Column:
-    """Hashes of every run of ``length`` words, in order, given what ``with_templates`` returns."""
-    enough = PLAIN_WORDS if length >= SHORTEST else length + 1
-
+def windows(words: Column, length: int) -> Column:
+    """Hashes of every run of ``length`` words, in order."""
     def runs(hashes: Column) -> Column:
-        def run(part: str, i: Column) -> Column:
-            return F.slice(hashes[part], i + 1, F.lit(length))
-
-        last = F.size(hashes["plain"]) - length
+        last = F.size(hashes) - length
         return F.when(last >= 0, F.transform(
             F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-            lambda i: F.when(F.size(F.array_remove(run("same", i), False)) >= enough,
-                             F.xxhash64(run("template", i))).otherwise(F.xxhash64(run("plain", i)))))
+            lambda i: F.xxhash64(F.slice(hashes, i + 1, F.lit(length)))))
 
-    def hashed(text: Column) -> Column:
-        return bind(F.struct(*[
-            F.transform(text[part], lambda w: F.xxhash64(w)).alias(part) for part in ("plain", "template")
-        ]), lambda h: F.struct(h["plain"].alias("plain"), h["template"].alias("template"), F.zip_with(
-            h["plain"], h["template"], lambda a, b: a == b).alias("same")))
+    return bind(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
-    return bind(bind(text, hashed), runs)
+
+def item_windows(items: DataFrame, length: int) -> DataFrame:
+    """(item_id, item_at, part, hash): the windows of questions, by templates or by plain words."""
+    enough = PLAIN_WORDS if length >= SHORTEST else length + 1
+    telling = F.filter(F.slice("template", F.col("item_at") + 1, F.lit(length)),
+                       lambda w: ~w.isin(*PLACEHOLDERS))
+    by_template = F.size(telling) >= enough
+    return items.where(F.col("length") == length).select(
+        "item_id", F.col("item.template").alias("template"), windows(F.col("item.plain"), length).alias("own"),
+        F.posexplode(windows(F.col("item.template"), length)).alias("item_at", "hash")).select(
+        "item_id", "item_at", F.when(by_template, "template").otherwise("plain").alias("part"),
+        F.when(by_template, F.col("hash")).otherwise(F.get("own", F.col("item_at"))).alias("hash")).distinct()
 
 
 def longest_run(at: Column, slots: Column, length: Column) -> Column:
@@ -131,14 +142,14 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     hits = []
     for k in lengths:
-        wanted = stored(
-            items.unionByName(inside).where(F.col("length") == k)
-            .select("item_id", F.posexplode(windows(F.col("item"), k)))
-            .toDF("item_id", "item_at", "hash").distinct(), "decontamination")
-        found = keyed.select(
-            "doc_id", "text_hash", F.posexplode(windows(bind(words_of("text"), with_templates), k))
-        ).toDF("doc_id", "text_hash", "doc_at", "hash").join(wanted, "hash")
-        hits.append(found.groupBy(
+        wanted = stored(item_windows(items.unionByName(inside), k), "decontamination")
+        parts = {r["part"] for r in wanted.select("part").distinct().collect()}
+        # Texts are only read by their plain words if a question asks for it.
+        found = [keyed.select(
+            "doc_id", "text_hash", F.posexplode(windows(bind(words_of("text"), read), k))
+        ).toDF("doc_id", "text_hash", "doc_at", "hash").join(wanted.where(F.col("part") == part), "hash")
+            for part, read in (("template", templates), ("plain", plain_words)) if part in parts]
+        hits.append(reduce(DataFrame.unionByName, found).groupBy(
             "doc_id", "text_hash", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")
         ).agg(F.array_sort(F.collect_set("item_at")).alias("at")))
     if not hits:
