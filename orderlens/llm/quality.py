@@ -98,7 +98,6 @@ def fit_network(
     if len(texts) == 0:
         net.out[:] = 0
         return net
-    prepared = [chunk_bytes([t])[0] for t in texts]
     params = [net.filters, net.filter_bias, net.out, np.zeros(1, np.float32)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     step, filter_ids = 0, np.arange(FILTERS)
@@ -106,23 +105,23 @@ def fit_network(
         order = rng.permutation(len(texts))
         for begin in range(0, len(order), batch):
             picked = order[begin:begin + batch]
-            gradients = [np.zeros_like(p) for p in params]
-            for i in picked:
-                for_text = prepared[i]
-                found = [strongest(for_text[at:at + STEP], net) for at in range(0, len(for_text), STEP)]
-                where, top = map(np.concatenate, zip(*found))
-                top = top + net.filter_bias
-                active = top > 0
-                pooled = np.where(active, top, 0).mean(axis=0)
-                logit = float(pooled @ params[2] + params[3][0])
-                error = (1 / (1 + np.exp(-np.clip(logit, -35, 35))) - labels[i]) / len(picked)
-                gradients[2] += error * pooled
-                gradients[3] += error
-                back = np.where(active, error * params[2] / len(top), 0)
-                gradients[1] += back.sum(axis=0)
-                rows = np.arange(len(for_text))[:, None]
-                for j in range(WIDTH):
-                    np.add.at(gradients[0][j], (for_text[rows, where + j], filter_ids), back)
+            chunks, owner = chunk_bytes([texts[i] for i in picked])
+            found = [strongest(chunks[at:at + STEP], net) for at in range(0, len(chunks), STEP)]
+            where, top = map(np.concatenate, zip(*found))
+            top = top + net.filter_bias
+            active = top > 0
+            counts = np.bincount(owner)[:, None]
+            pooled = np.add.reduceat(
+                np.where(active, top, 0), np.searchsorted(owner, np.arange(len(picked)))) / counts
+            logit = np.clip(pooled @ params[2] + params[3][0], -35, 35)
+            error = (1 / (1 + np.exp(-logit)) - labels[picked]) / len(picked)
+            back = np.where(active, (error[:, None] * params[2] / counts)[owner], 0)
+            rows = np.arange(len(chunks))[:, None]
+            filters = np.stack([
+                np.bincount((chunks[rows, where + j].astype(int) * FILTERS + filter_ids).ravel(),
+                            back.ravel(), 256 * FILTERS) for j in range(WIDTH)])
+            gradients = [filters.reshape(net.filters.shape), back.sum(axis=0), error @ pooled,
+                         error.sum()]
             step += 1
             now = rate * (1 - epoch / epochs)
             for p, g, (m, v) in zip(params, gradients, moments):
