@@ -65,3 +65,12 @@ def run_customer_last_order(
     paths = S.StreamPaths(root)
     _wait(S.customer_last_order_stream(S.read_stream(spark, source_dir, "sales_orders", files_per_batch), paths))
     return S.read_customer_last_order(spark, paths)
+
+
+def run_churn_alerts(
+    spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Alerts on customers six months without an order; return those that stand."""
+    paths = S.StreamPaths(root)
+    _wait(S.churn_alerts_stream(S.read_stream(spark, source_dir, "sales_orders", files_per_batch), paths))
+    return S.read_churn_alerts(spark, paths)

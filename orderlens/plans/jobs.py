@@ -494,6 +494,12 @@ def stream_customer_last_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return continuous.run_customer_last_order(spark, base_dir, root)
 
 
+def stream_churn_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each time a customer went six months without an order, and when they came back."""
+    root = new_work_dir(spark, "stream_churn_alerts")
+    return continuous.run_churn_alerts(spark, base_dir, root)
+
+
 # ------------------------------------------------------------------ nightly refresh
 
 

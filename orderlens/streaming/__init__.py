@@ -7,11 +7,14 @@ at any point resumes from the recorded progress with nothing lost or counted twi
 
 from orderlens.streaming.streams import (
     StreamPaths,
+    churn_alerts_stream,
     compact_current_orders,
     customer_last_order_stream,
     daily_net_sales_stream,
     ingest_order_lines,
     kpi_totals_stream,
+    read_churn_alert_changes,
+    read_churn_alerts,
     read_current_orders,
     read_customer_last_order,
     read_daily_net_sales,
@@ -24,11 +27,14 @@ from orderlens.streaming.streams import (
 
 __all__ = [
     "StreamPaths",
+    "churn_alerts_stream",
     "compact_current_orders",
     "customer_last_order_stream",
     "daily_net_sales_stream",
     "ingest_order_lines",
     "kpi_totals_stream",
+    "read_churn_alert_changes",
+    "read_churn_alerts",
     "read_current_orders",
     "read_customer_last_order",
     "read_daily_net_sales",

@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.measures import (
     clean_customer_id, discount_amount, gross_amount, net_amount,
 )
-from orderlens.operators.model import current_orders
+from orderlens.operators.absence import long_absences
+from orderlens.operators.model import current_orders, latest_per_key
 from orderlens.session import RECOMMENDED_CONF
 from orderlens.sources.sinks import publish_table, read_published
 from orderlens.sources.tables import SCHEMAS
@@ -70,6 +71,15 @@ _CUSTOMER_PARTIAL_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+_ALERT_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("last_order_date", T.DateType()),
+    T.StructField("alert_date", T.DateType()),
+    T.StructField("returned_on", T.DateType()),
+    T.StructField("withdrawn", T.BooleanType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -182,18 +192,32 @@ def upsert_sales_orders(
     return _start(orders.writeStream.foreachBatch(add_versions), paths, "sales_orders_upsert", trigger)
 
 
-def _merged_versions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The last compacted table merged with the batches stored since."""
-    later = _read_partials(spark, paths.output("order_versions"), _VERSION_SCHEMA)
-    compacted = read_published(spark, paths.root, "sales_orders_current", _VERSION_SCHEMA)
+def _merged_batches(
+    spark: SparkSession, paths: StreamPaths, folder: str, table: str, schema: T.StructType,
+    before: int | None = None,
+) -> DataFrame:
+    """The last compacted ``table`` with the batches stored in ``folder`` since.
+
+    ``before`` leaves out that batch and later ones.
+    """
+    later = _read_partials(spark, paths.output(folder), schema)
+    if before is not None:
+        later = later.filter(F.col("batch_id") < before)
+    compacted = read_published(spark, paths.root, table, schema)
     if compacted is None:
-        return current_orders(later)
+        return later
     # The newest batch in the table may be older than the newest one merged; merging a batch
     # again changes nothing.
     newest = compacted.agg(F.max("batch_id")).first()[0]
     if newest is not None:
         later = later.filter(F.col("batch_id") > newest)
-    return current_orders(compacted.unionByName(later))
+    return compacted.unionByName(later)
+
+
+def _merged_versions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The newest version of each order over every stored batch."""
+    return current_orders(_merged_batches(
+        spark, paths, "order_versions", "sales_orders_current", _VERSION_SCHEMA))
 
 
 def compact_current_orders(spark: SparkSession, paths: StreamPaths) -> None:
@@ -389,3 +413,69 @@ def read_customer_last_order(spark: SparkSession, paths: StreamPaths) -> DataFra
         F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("order_count"),
         F.max("last_order_date").alias("last_order_date"),
     )
+
+
+# ------------------------------------------------------------------ churn alerts
+
+_ALERT_KEY = ["customer_id", "last_order_date"]
+
+
+def _alert_paths(paths: StreamPaths) -> StreamPaths:
+    return StreamPaths(paths.output("churn_alerts"))
+
+
+def _known_alerts(
+    spark: SparkSession, paths: StreamPaths, before: int | None = None,
+) -> DataFrame:
+    """The newest word on every alert ever raised, withdrawn ones included."""
+    changes = _merged_batches(spark, paths, "changes", "alerts", _ALERT_SCHEMA, before)
+    return latest_per_key(changes, _ALERT_KEY, "batch_id")
+
+
+def churn_alerts_stream(
+    orders: DataFrame, paths: StreamPaths, trigger: dict | None = None, months: int = 6,
+    compact_every: int = 50,
+) -> StreamingQuery:
+    """Raise an alert once a customer has gone ``months`` calendar months without an order.
+
+    The clock is the latest order date of any customer, so an alert does not wait for the
+    customer's own next order. Each batch stores its order versions and then only what they
+    change: alerts raised, alerts whose customer has returned (or whose return moved), and
+    alerts withdrawn because a late or restated order fills the gap. A batch that runs again
+    compares with the alerts before it and so replaces its changes with the same ones.
+
+    A batch reads the order dates stored so far. Every ``compact_every`` batches these and
+    the alerts are published as one table each, so that few batches are left to merge.
+    """
+    store = _alert_paths(paths)
+
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id and batch_id % compact_every == 0:
+            compact_current_orders(spark, store)
+            publish_table(_known_alerts(spark, store, batch_id), store.root, "alerts")
+        _write_partial(current_orders(batch), store.output("order_versions"), batch_id)
+        now = long_absences(_merged_versions(spark, store), months).alias("now")
+        old = _known_alerts(spark, store, batch_id).filter(~F.col("withdrawn")).alias("old")
+        gone = F.col("now.customer_id").isNull()
+        changed = gone | F.col("old.customer_id").isNull() | ~F.col("now.returned_on").eqNullSafe(
+            F.col("old.returned_on"))
+        same_alert = [F.col(f"now.{c}") == F.col(f"old.{c}") for c in _ALERT_KEY]
+        changes = now.join(old, same_alert, "full").filter(changed).select(
+            *[F.coalesce(f"now.{c}", f"old.{c}").alias(c) for c in [*_ALERT_KEY, "alert_date"]],
+            F.col("now.returned_on").alias("returned_on"), gone.alias("withdrawn"))
+        _write_partial(changes, store.output("changes"), batch_id)
+
+    needed = orders.select("order_id", "customer_id", "order_date", "loaded_at")
+    return _start(needed.writeStream.foreachBatch(add_changes), paths, "churn_alerts", trigger)
+
+
+def read_churn_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The alerts that stand after the last committed batch."""
+    alerts = _known_alerts(spark, _alert_paths(paths)).filter(~F.col("withdrawn"))
+    return alerts.select(*_ALERT_KEY, "alert_date", "returned_on")
+
+
+def read_churn_alert_changes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """What each batch changed: alerts raised, returns noted and alerts withdrawn."""
+    return _read_partials(spark, _alert_paths(paths).output("changes"), _ALERT_SCHEMA)

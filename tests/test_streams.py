@@ -2,6 +2,7 @@
 against brute-force answers computed in Python from the same rows, and against the batch
 jobs on the odd tables."""
 
+import calendar
 import datetime as dt
 import os
 import tempfile
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from orderlens import streaming as S
 from orderlens.plans import continuous, jobs
 from tests.support import norm_rows
 
@@ -181,3 +183,62 @@ def test_stream_jobs_equal_batch_jobs_on_odd_tables(spark, odd_dir, stream_job,
     want = batch_job(spark, odd_dir)
     assert got.columns == want.columns
     assert norm_rows(got.collect()) == norm_rows(want.collect())
+
+
+def expected_absences(files, today_months=6):
+    """Brute force, day by day, over made-up arrivals: {(customer, last date): (alert, return)}."""
+    best = {}
+    for r in (r for f in files for r in f):
+        if r[0] not in best or r[-1] > best[r[0]][-1]:
+            best[r[0]] = r
+    latest = max(r[3] for r in best.values() if r[3])
+    days = {}
+    for r in best.values():
+        if r[1] is not None and r[3] is not None:
+            days.setdefault(r[1].rstrip(" "), set()).add(r[3])
+
+    def months_before(day):
+        month = day.year * 12 + day.month - 1 - today_months
+        last = calendar.monthrange(month // 12, month % 12 + 1)[1]
+        return dt.date(month // 12, month % 12 + 1, min(day.day, last))
+
+    out = {}
+    for customer, ordered in days.items():
+        for last in ordered:
+            day = last
+            while day <= latest and not last < months_before(day):
+                day += dt.timedelta(days=1)
+            after = [d for d in ordered if d > last]
+            if day <= latest and not any(d <= day for d in after):
+                out[customer, last] = (day, min(after, default=None))
+    return out
+
+
+def test_churn_alerts_are_raised_noted_and_withdrawn_across_restarts(spark):
+    # Made-up orders: dates at month ends, a return, a late order that fills a gap, a newer
+    # version that moves an order to another customer, and a batch that changes nothing.
+    d = dt.date
+    files = [
+        [order(1, "ALFKI", d(2023, 2, 28), 1), order(2, "BONAP ", d(2023, 3, 30), 1),
+         order(3, None, d(2023, 9, 1), 1), order(4, "CACTU", None, 1)],
+        [order(5, "BONAP", d(2023, 12, 31), 2), order(6, "CACTU", d(2023, 8, 29), 2)],
+        [order(7, "ALFKI", d(2023, 8, 31), 3), order(5, "BONAP", d(2023, 12, 31), 2)],
+        [order(5, "CACTU", d(2024, 3, 1), 4)],
+        [order(8, "CACTU", d(2024, 3, 1), 5)],
+    ]
+    source, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    paths = S.StreamPaths(root)
+    for i, rows in enumerate(files):
+        land(source, "sales_orders", rows, ORDER_TYPES, ORDER_COLS, i)
+        stream = S.read_stream(spark, source, "sales_orders", 1)
+        S.churn_alerts_stream(stream, paths, compact_every=2).awaitTermination()
+        got = {(r[0], r[1]): (r[2], r[3]) for r in S.read_churn_alerts(spark, paths).collect()}
+        assert got == expected_absences(files[:i + 1]), i
+    changes = {(r.batch_id, r.customer_id, r.last_order_date, r.returned_on, r.withdrawn)
+               for r in S.read_churn_alert_changes(spark, paths).collect()}
+    assert (0, "ALFKI", d(2023, 2, 28), None, False) in changes
+    assert (1, "BONAP", d(2023, 3, 30), d(2023, 12, 31), False) in changes
+    assert (2, "ALFKI", d(2023, 2, 28), None, True) in changes
+    assert (3, "BONAP", d(2023, 3, 30), None, False) in changes
+    assert not [c for c in changes if c[0] == 4]
+    assert len(changes) == S.read_churn_alert_changes(spark, paths).count()
