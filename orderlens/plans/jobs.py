@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.model import load_model
 from orderlens.plans import (
-    adhoc, approx, as_reported, audit, checks, continuous, customers, dashboard, dumps, forecast,
-    learning, logistics, products, refresh, reports, sales, staff, web_shop,
+    adhoc, approx, as_reported, audit, checks, continuous, customer_counts, customers, dashboard,
+    dumps, forecast, learning, logistics, products, refresh, reports, sales, staff, web_shop,
 )
 from orderlens.session import checkpoint_root, new_work_dir
 from orderlens.sources.sinks import publish_table, upsert_versions
@@ -296,6 +296,18 @@ def carrier_delivery_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return logistics.carrier_delivery_times(load_model(spark, base_dir))
 
 
+def carrier_shipping_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each carrier's orders still waiting after so many days, open orders included."""
+    return logistics.carrier_shipping_curve(load_model(spark, base_dir))
+
+
+def distinct_customers_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct customers of the last 1, 3 and 12 months, at every month."""
+    root = new_work_dir(spark, "distinct_customers_by_period")
+    customer_counts.store_customer_months(load_model(spark, base_dir).orders, root)
+    return customer_counts.distinct_customers(spark, root)
+
+
 # ------------------------------------------------------------------ validation and model tables
 
 

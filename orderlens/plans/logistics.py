@@ -86,3 +86,40 @@ def carrier_delivery_times(m: Model) -> DataFrame:
         ratio_round_half_up("_days", "_n_days").alias("avg_days"),
         "late_orders", F.col("_freight").cast(MONEY_SUM).alias("freight"),
     )
+
+
+def carrier_shipping_curve(m: Model) -> DataFrame:
+    """Share of each carrier's orders still waiting to ship after so many days.
+
+    A mean over shipped orders leaves out those still waiting and so looks too good. Here an
+    order not yet shipped counts as waiting up to the latest date that any order names, and as
+    unknown from then on (the Kaplan-Meier estimate). There is one row per carrier and number of
+    days after which an order shipped: ``waiting`` orders until then, ``shipped`` on that day and
+    the ``share_waiting`` afterwards. Orders without a date, or shipped before it, are left out.
+
+    Orders are counted per carrier and day first, so a window holds at most one row a day.
+    """
+    orders = m.orders
+    end = F.lit(orders.agg(F.greatest(F.max("order_date"), F.max("shipped_date"))).first()[0])
+    per_day = (
+        orders.select(
+            F.col("ship_via").alias("shipper_id"),
+            days_between(F.coalesce("shipped_date", end.cast("date")), "order_date").alias("days"),
+            F.col("shipped_date").isNotNull().cast("int").alias("shipped"),
+        )
+        .filter(F.col("days") >= 0)
+        .groupBy("shipper_id", "days")
+        .agg(F.count(F.lit(1)).alias("ended"), F.sum("shipped").alias("shipped"))
+    )
+    by_carrier = Window.partitionBy("shipper_id")
+    longest_first = by_carrier.orderBy(F.desc("days"))
+    left = 1 - F.col("shipped") / F.col("waiting")
+    # Nobody waits after the day on which all that waited shipped; its logarithm has no value.
+    share = F.when(left > 0, F.exp(F.sum(F.log(left)).over(by_carrier.orderBy("days")))).otherwise(0.0)
+    curve = (
+        per_day.withColumn("waiting", F.sum("ended").over(longest_first))
+        .withColumn("share_waiting", share)
+        .filter(F.col("shipped") > 0)
+    )
+    return curve.join(m.carriers.select("shipper_id", "company_name"), "shipper_id").select(
+        "shipper_id", "company_name", "days", "waiting", "shipped", "share_waiting")
