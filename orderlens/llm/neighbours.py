@@ -1,14 +1,14 @@
 """Nearest neighbours by largest inner product, through a forest of random-projection trees.
 
 Each tree halves the vectors again and again by their position along a random direction. A
-query enters all trees at once: one priority queue holds the branches of every tree, ordered
-by how far the query lies on the other side of the splits above them, and leaves are taken from
-it until ``SEARCH_SHARE`` of all leaves are reached. The vectors of these leaves are then ranked
-by their exact inner product.
+query enters all trees at once: the leaves of every tree are taken together, ordered by how far
+the query lies on the other side of the splits above them, until ``SEARCH_SHARE`` of all leaves
+are reached. The vectors of these leaves are then ranked by their exact inner product.
 
-The trees are fitted on at most about ``SAMPLE_ROWS`` vectors; every vector is indexed. Leaves
-and the queries that reach them are packed into blocks of bounded size and joined block by
-block, so a leaf of any size is spread over tasks and no candidate is left out.
+The trees are fitted on at most about ``SAMPLE_ROWS`` vectors; every vector is indexed. The leaves
+of a tree are dealt into parts that a task can hold. A query is sent once to each part with leaves
+it reaches, not once to each leaf, so what is sent grows with the table. A leaf too large for one
+part is split over several, and no candidate is left out.
 
 Vectors that are null or all zero, hold null or non-finite components, or differ in length from
 most take no part. With fewer candidates than asked for, all found are returned. Rows that
@@ -17,7 +17,6 @@ repeat an id are searched and found under that id.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,9 +31,13 @@ TREES = 4
 LEAF_ROWS = 512
 SEARCH_SHARE = 0.33
 SAMPLE_ROWS = 1 << 15
-# Rows of one packed block, and matches a task holds before it passes them on.
-BLOCK_ROWS = 1024
-HELD_MATCHES = 1 << 20
+# Parts of a tree, unless they would hold more than PART_VALUES vector components.
+TREE_PARTS = 8
+PART_VALUES = 1 << 22
+# Vectors placed in the trees at once, queries compared at once, and matches held for them.
+BLOCK_ROWS = 256
+BLOCK_QUERIES = 1024
+HELD_SCORES = 1 << 18
 
 
 @dataclass
@@ -89,20 +92,27 @@ def leaves_of(points: np.ndarray, forest: Forest) -> np.ndarray:
     return out
 
 
+def nearest_leaves(margins: np.ndarray, levels: int, visits: int) -> np.ndarray:
+    """Which leaves each query searches, from its distances to all splits: (queries, trees, leaves).
+
+    These are the ``visits`` leaves for which it lies least on the other side of the splits above.
+    """
+    away = np.zeros((*margins.shape[:2], 1))
+    for level in range(levels):
+        margin = margins[:, :, (1 << level) - 1:(2 << level) - 1]
+        above, square = margin > 0, margin * margin
+        away = np.stack([away + square * above, away + square * ~above], axis=-1).reshape(
+            *margins.shape[:2], -1)
+    flat = away.reshape(len(margins), -1)
+    found = np.zeros(flat.shape, dtype=bool)
+    np.put_along_axis(found, np.argpartition(flat, visits - 1, axis=1)[:, :visits], True, axis=1)
+    return found.reshape(away.shape)
+
+
 def searched_leaves(margins: np.ndarray, levels: int, visits: int) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs nearest to a query, whose distances to all splits are ``margins``."""
-    trees, inner = margins.shape if levels else (len(margins), 0)
-    queue = [(0.0, t, 0) for t in range(trees)]
-    found = []
-    while queue and len(found) < visits:
-        away, t, node = heapq.heappop(queue)
-        while node < inner:
-            margin = margins[t, node]
-            above = margin > 0
-            heapq.heappush(queue, (away + margin * margin, t, 2 * node + 2 - above))
-            node = 2 * node + 1 + above
-        found.append((t, node))
-    return found
+    """(tree, leaf) pairs that one query searches, leaves numbered as in ``leaves_of``."""
+    tree, leaf = np.nonzero(nearest_leaves(margins[None], levels, visits)[0])
+    return list(zip(tree.tolist(), (leaf + (1 << levels) - 1).tolist()))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -118,27 +128,23 @@ def usable_vector(vector: str) -> Column:
     return F.coalesce(~broken & F.exists(value, lambda x: x != 0), F.lit(False))
 
 
-def packed(entries: DataFrame) -> DataFrame:
-    """Rows (tree, leaf, id, vector) gathered into blocks of at most BLOCK_ROWS per leaf."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tree, leaf, ids = (batch.column(i).to_numpy() for i in range(3))
-            new = np.append(True, (tree[1:] != tree[:-1]) | (leaf[1:] != leaf[:-1]))
-            begin = np.flatnonzero(new[:len(ids)])
-            run = np.arange(len(ids)) - np.repeat(begin, np.diff(np.append(begin, len(ids))))
-            edges = np.append(np.flatnonzero(run % BLOCK_ROWS == 0), len(ids))
-            first, offsets = edges[:-1], pa.array(edges, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tree[first]), pa.array(leaf[first]),
-                 pa.ListArray.from_arrays(offsets, pa.array(ids)),
-                 pa.ListArray.from_arrays(offsets, batch.column(3))],
-                names=["tree", "leaf", "ids", "vectors"])
+def deal_leaves(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """First part and number of parts of each leaf, from the ``rows`` it holds: (trees, leaves).
 
-    # Ranges that end in the id split a leaf that holds very many rows.
-    keys = ["tree", "leaf", "id"]
-    return entries.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
-        pack, "tree int, leaf long, ids array<long>, vectors array<array<double>>")
+    Neighbouring leaves share a part of at most ``most`` rows; a larger leaf has several of its own.
+    """
+    first, pieces = np.zeros_like(rows), np.maximum(1, -(-rows // most))
+    parts = 0
+    for t, tree in enumerate(rows.tolist()):
+        held = most + 1
+        for leaf, n in enumerate(tree):
+            if held + n > most:
+                first[t, leaf], held = parts, 0
+                parts += int(pieces[t, leaf])
+            else:
+                first[t, leaf] = parts - 1
+            held += n
+    return first, pieces
 
 
 def best_of(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
@@ -151,20 +157,84 @@ def best_of(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) ->
     return order[np.arange(len(q)) - first < k]
 
 
-def block_matches(
-    queries: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int
+def part_matches(
+    queries: np.ndarray, q: np.ndarray, reached: np.ndarray,
+    ids: np.ndarray, v: np.ndarray, ends: np.ndarray, k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best of one block of vectors for each query of another: query, id, score."""
-    rough = np.where(queries[:, None] == ids[None, :], -np.inf, q @ v.T)
-    near = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
-    slack = 1e-9 * (1 + np.abs(near))
-    i, j = np.nonzero((rough >= np.where(np.isfinite(near), near - slack, near)[:, None])
-                      & np.isfinite(rough))
-    score = np.concatenate([np.zeros(0), *(
-        np.einsum("ij,ij->i", q[i[a:a + 65536]], v[j[a:a + 65536]])
-        for a in range(0, len(i), 65536))])
-    kept = best_of(queries[i], ids[j], score, k)
-    return queries[i][kept], ids[j][kept], score[kept]
+    """The k best of a part for each query, from the leaves it ``reached``: query, id, score.
+
+    ``ends`` are the bounds of the part's leaves among its vectors ``v``, which go by id in a leaf.
+    Each query keeps its k best so far, and only scores near the last of them or above are held.
+    """
+    least = np.finfo(float).min
+    floor = np.full(len(q), least)
+    row, column, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    fresh, size = [], 0
+    blocks = [(leaf, a, min(a + LEAF_ROWS, ends[leaf + 1])) for leaf in range(len(ends) - 1)
+              for a in range(ends[leaf], ends[leaf + 1], LEAF_ROWS)]
+    for n, (leaf, a, b) in enumerate(blocks, 1):
+        asking = np.flatnonzero(reached[:, leaf])
+        rough = q[asking] @ v[a:b].T
+        own, past = (np.searchsorted(ids[a:b], queries[asking], side) for side in ("left", "right"))
+        for i in np.flatnonzero(own < past):
+            rough[i, own[i]:past[i]] = -np.inf
+        new = np.flatnonzero(floor[asking] == least) if b - a > k else []
+        if len(new):
+            near = np.partition(rough[new], -k, axis=1)[:, -k]
+            floor[asking[new]] = np.maximum(near - 1e-9 * (1 + np.abs(near)), least)
+        i, j = np.nonzero(rough >= floor[asking, None])
+        fresh.append((asking[i], a + j))
+        size += len(i)
+        if size > HELD_SCORES or n == len(blocks):
+            i, j = map(np.concatenate, zip(*fresh))
+            exact = [np.einsum("ij,ij->i", q[i[c:c + 16384]], v[j[c:c + 16384]])
+                     for c in range(0, len(i), 16384)]
+            row, column = np.append(row, i), np.append(column, j)
+            score = np.concatenate([score, *exact])
+            kept = best_of(row, ids[column], score, k)
+            row, column, score = row[kept], column[kept], score[kept]
+            last = np.flatnonzero(np.bincount(row, minlength=len(q)) == k)
+            near = score[np.searchsorted(row, last, "right") - 1]
+            floor[last] = np.maximum(floor[last], near - 1e-9 * (1 + np.abs(near)))
+            fresh, size = [], 0
+    return queries[row], ids[column], score
+
+
+def search_parts(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Matches of each part, whose rows come together: first its vectors by leaf, then queries."""
+    part, vectors, held = None, [], None
+    for batch in batches:
+        parts, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero((parts[1:] != parts[:-1]) | (asks[1:] != asks[:-1])) + 1
+        for a, b in zip([0, *edges], [*edges, len(parts)]):
+            if a == b:
+                continue
+            if parts[a] != part:
+                part, vectors, held = parts[a], [], None
+            rows = batch.slice(a, b - a)
+            ids, v = rows.column(3).to_numpy(), matrix(rows.column(5))
+            if not asks[a]:
+                vectors.append((rows.column(2).to_numpy(), ids, v))
+                continue
+            if not vectors and held is None:
+                continue
+            if held is None:
+                leaf, found, stored = map(np.concatenate, zip(*vectors))
+                # A row repeated in full is found once.
+                again = np.flatnonzero((leaf[1:] == leaf[:-1]) & (found[1:] == found[:-1])) + 1
+                again = again[(stored[again] == stored[again - 1]).all(axis=1)]
+                held = [np.delete(x, again, axis=0) for x in (leaf, found, stored)]
+                vectors = []
+            leaf, found, stored = held
+            bits = np.array([np.frombuffer(r, np.uint8) for r in rows.column(4).to_pylist()])
+            reached = np.unpackbits(bits, axis=1)
+            ends = np.searchsorted(leaf, np.arange(reached.shape[1] + 1))
+            for at in range(0, len(ids), BLOCK_QUERIES):
+                some = slice(at, at + BLOCK_QUERIES)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in part_matches(
+                        ids[some], v[some], reached[some], found, stored, ends, k)],
+                    names=["query_id", "vec_id", "score"])
 
 
 def nearest(
@@ -172,10 +242,12 @@ def nearest(
     row_id: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found for each row where ``queries``."""
+    kind = "float" if table.schema[vector].dataType.simpleString() == "array<float>" else "double"
     rows = table.where(usable_vector(vector)).select(
-        F.col(row_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
+        F.col(row_id).cast("long").alias("id"), F.col(vector).cast(f"array<{kind}>").alias("vector"),
         queries.alias("asks"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    norm = F.sqrt(F.aggregate(
+        F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
     stats = rows.agg(F.count("*").alias("n"), F.max(norm).alias("longest"),
                      F.mode(F.size("vector")).alias("length")).first()
     if not stats["n"]:
@@ -187,65 +259,74 @@ def nearest(
         "id", "vector").toArrow().sort_by("id")
     forest = fit_forest(matrix(sample["vector"]).reshape(-1, stats["length"]), stats["n"],
                         stats["longest"])
-    visits = math.ceil(search_share * len(forest.planes) * (1 << forest.levels))
-
-    def entries(query: bool):
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for at in range(0, whole.num_rows, BLOCK_ROWS):
-                    batch = whole.slice(at, BLOCK_ROWS)
-                    points = forest.placed(matrix(batch.column(1)), query)
-                    if query:
-                        margins = np.einsum("td,qd->qt", forest.planes.reshape(
-                            -1, points.shape[1]), points, optimize=True).reshape(
-                                len(points), *forest.cuts.shape) - forest.cuts
-                        reached = [searched_leaves(m, forest.levels, visits) for m in margins]
-                    else:
-                        reached = [list(enumerate(r)) for r in leaves_of(points, forest).tolist()]
-                    row = np.repeat(np.arange(len(points)), [len(r) for r in reached])
-                    pairs = np.array([p for r in reached for p in r])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(pairs[:, 0].astype(np.int32)), pa.array(pairs[:, 1]),
-                         batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))],
-                        names=["tree", "leaf", "id", "vector"])
-        return place
-
-    schema = "tree int, leaf long, id long, vector array<double>"
-    indexed = packed(rows.select("id", "vector").mapInArrow(entries(False), schema))
-    asked = packed(rows.where("asks").select("id", "vector").mapInArrow(entries(True), schema))
-    pairs = asked.withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"}).join(
-        indexed, ["tree", "leaf"]).drop("tree", "leaf")
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
-
-        def best() -> list[np.ndarray]:
-            query, found, score = map(np.concatenate, held)
-            kept = best_of(query, found, score, k)
-            return [query[kept], found[kept], score[kept]]
-
-        def batch_of(columns: list[np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
-
-        size = 0
-        for batch in batches:
-            for i in range(batch.num_rows):
-                query_ids, q, ids, v = (batch.column(c)[i].values for c in range(4))
-                found = block_matches(query_ids.to_numpy(), matrix(q), ids.to_numpy(), matrix(v), k)
-                for column, values in zip(held, found):
-                    column.append(values)
-                size += len(found[0])
-                if size > HELD_MATCHES:
-                    columns = best()
-                    size = len(columns[0])
-                    if size > HELD_MATCHES // 2:
-                        yield batch_of(columns)
-                        columns, size = [c[:0] for c in columns], 0
-                    held = [[c] for c in columns]
-        yield batch_of(best())
-
-    matches = pairs.mapInArrow(match, "query_id long, vec_id long, score double")
+    trees, leaves = len(forest.planes), 1 << forest.levels
+    visits = math.ceil(search_share * trees * leaves)
+
+    def placed(batches: Iterator[pa.RecordBatch], query: bool):
+        """Blocks of rows with their points in the forest."""
+        for whole in batches:
+            for at in range(0, whole.num_rows, BLOCK_ROWS):
+                batch = whole.slice(at, BLOCK_ROWS)
+                yield batch, forest.placed(matrix(batch.column("vector")), query)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros((trees, leaves), dtype=np.int64)
+        for _, points in placed(batches, query=False):
+            for t, leaf in enumerate(leaves_of(points, forest).T - leaves + 1):
+                rows[t] += np.bincount(leaf, minlength=leaves)
+        tree, leaf = np.nonzero(rows)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(tree), pa.array(leaf), pa.array(rows[tree, leaf])], names=["tree", "leaf", "n"])
+
+    counts = rows.select("vector").mapInArrow(count, "tree long, leaf long, n long").groupBy(
+        "tree", "leaf").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros((trees, leaves), dtype=np.int64)
+    held[counts["tree"].to_numpy(), counts["leaf"].to_numpy()] = counts["n"].to_numpy()
+    first, pieces = deal_leaves(held, max(LEAF_ROWS, min(
+        math.ceil(stats["n"] / TREE_PARTS), PART_VALUES // stats["length"])))
+    # Each part's tree and its range of leaves.
+    spans = [(t, part + piece, int(at[0]), int(at[-1]) + 1)
+             for t in range(trees) for part in np.unique(first[t])
+             for at in [np.flatnonzero(first[t] == part)] for piece in range(pieces[t, at[0]])]
+    start = {part: begin for _, part, begin, _ in spans}
+
+    def entries(batch: pa.RecordBatch, row, part, leaf, reached) -> pa.RecordBatch:
+        row, part = pa.array(row), np.broadcast_to(part, len(row)).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part), pa.array(np.full(len(row), leaf is None)),
+             pa.nulls(len(row), pa.int32()) if leaf is None else pa.array(leaf.astype(np.int32)),
+             batch.column("id").take(row),
+             pa.nulls(len(row), pa.binary()) if reached is None else pa.array(reached, pa.binary()),
+             batch.column("vector").take(row)],
+            names=["part", "asks", "leaf", "id", "reached", "vector"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begins = np.array([start[p] for p in range(len(start))])
+        for batch, points in placed(batches, query=False):
+            spread = batch.column("spread").to_numpy()
+            for t, leaf in enumerate(leaves_of(points, forest).T - leaves + 1):
+                part = first[t, leaf]
+                inside = leaf - begins[part]
+                yield entries(batch, np.arange(len(leaf)), part + spread % pieces[t, leaf], inside, None)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, points in placed(batches, query=True):
+            margins = np.einsum("td,qd->qt", forest.planes.reshape(-1, points.shape[1]), points,
+                                optimize=True).reshape(len(points), *forest.cuts.shape) - forest.cuts
+            reached = nearest_leaves(margins, forest.levels, visits)
+            for t, part, begin, end in spans:
+                asked = reached[:, t, begin:end]
+                row = np.flatnonzero(asked.any(axis=1))
+                yield entries(batch, row, part, None,
+                              [bits.tobytes() for bits in np.packbits(asked[row], axis=1)])
+
+    schema = f"part int, asks boolean, leaf int, id long, reached binary, vector array<{kind}>"
+    # The id decides which piece of a large leaf holds a row.
+    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("spread")
+    dealt = rows.select("id", "vector", spread).mapInArrow(index, schema).unionByName(
+        rows.where("asks").select("id", "vector").mapInArrow(ask, schema))
+    matches = dealt.repartition("part").sortWithinPartitions("part", "asks", "leaf", "id").mapInArrow(
+        lambda batches: search_parts(batches, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k) \
         .dropDuplicates(["query_id", "rank"]).select("query_id", "rank", "vec_id", "score")

@@ -160,6 +160,29 @@ def test_neighbours_in_one_leaf_are_exact(spark):
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_search_of_all_leaves_is_exact_with_repeated_rows_and_copies(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1500, 8))
+    vectors[200:900] = vectors[10]  # more copies than a part of a tree holds
+    rows = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    table = rows.union(rows).union(rows)
+    got = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 100 == 0, search_share=1.0).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    assert sorted(got) == list(range(0, 1500, 100))
+    for q, found in got.items():
+        score = np.einsum("ij,j->i", vectors, vectors[q])
+        order = sorted((i for i in range(1500) if i != q), key=lambda i: (-round(score[i], 9), i))
+        assert [found[i] for i in sorted(found)] == order[:20]
+
+
+def test_large_leaves_are_split_and_small_ones_share_a_part():
+    first, pieces = neighbours.deal_leaves(np.array([[3, 4, 25, 1], [0, 10, 1, 0]]), 10)
+    assert first.tolist() == [[0, 0, 1, 4], [5, 5, 6, 6]]
+    assert pieces.tolist() == [[1, 1, 3, 1], [1, 1, 1, 1]]
+
+
 def test_search_through_many_leaves_finds_clustered_neighbours():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
