@@ -44,22 +44,43 @@ def _with_company(m: Model, per_customer: DataFrame) -> DataFrame:
     return per_customer.join(m.customers.select("customer_id", "company_name"), "customer_id")
 
 
+def orders_per_customer(m: Model) -> DataFrame:
+    """Last order date and number of orders per customer id, read from storage if the model has them."""
+    if "orders_per_customer" in m.current:
+        return m.current["orders_per_customer"]
+    return m.orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("frequency"),
+    )
+
+
+def lines_per_customer(m: Model) -> DataFrame:
+    """Lines, orders with lines and net per customer id, read from storage if the model has them."""
+    if "lines_per_customer" in m.current:
+        return m.current["lines_per_customer"]
+    return (
+        order_totals(m.lines)
+        .join(m.orders.select("order_id", "customer_id"), "order_id")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("line_count").alias("lines"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("net").alias("net"),
+        )
+    )
+
+
 def customer_order_counts(m: Model) -> DataFrame:
     """Orders per customer company name as stored (companies sharing a name merge)."""
-    counts = m.orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     return (
-        _with_company(m, counts)
+        _with_company(m, orders_per_customer(m))
         .groupBy(F.col("company_name").alias("customer_company"))
-        .agg(F.sum("orders").alias("total_orders"))
+        .agg(F.sum("frequency").alias("total_orders"))
     )
 
 
 def _order_history(m: Model, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per ordering customer: company, last order date, recency and order count."""
-    history = m.orders.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("frequency"),
-    )
-    return _with_company(m, history).withColumn(
+    return _with_company(m, orders_per_customer(m)).withColumn(
         "recency", days_since("last_order_date", as_of).cast("int"))
 
 
@@ -79,18 +100,8 @@ def customer_last_order(m: Model) -> DataFrame:
 
 
 def _customer_line_totals(m: Model) -> DataFrame:
-    """Per customer with a joined line: lines, distinct orders and net, from order totals."""
-    totals = (
-        order_totals(m.lines)
-        .join(m.orders.select("order_id", "customer_id"), "order_id")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("line_count").alias("lines"),
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("net").alias("net"),
-        )
-    )
-    return _with_company(m, totals)
+    """Per customer account with a joined line: company, lines, distinct orders and net."""
+    return _with_company(m, lines_per_customer(m))
 
 
 def customer_monetary(m: Model) -> DataFrame:

@@ -62,11 +62,14 @@ def category_year_sales(m: Model) -> DataFrame:
     lines = with_measures(m.lines).join(
         m.orders.select("order_id", order_year().alias("order_year")), "order_id"
     )
-    per_product_year = lines.groupBy("product_id", "order_year").agg(
-        F.sum("quantity").alias("quantity"), F.sum("net").alias("net")
+    # One row per category and year leaves a task; per product and year it would be most lines.
+    per_category_year = (
+        lines.join(m.products.select("product_id", "category_id"), "product_id")
+        .groupBy("category_id", "order_year")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("net").alias("net"))
     )
     return (
-        per_product_year.join(product_categories(m.products, m.categories), "product_id")
+        per_category_year.join(m.categories.select("category_id", "category_name"), "category_id")
         .groupBy("category_name", "order_year")
         .agg(
             sum_as("quantity", "bigint", "total_quantity_sold"),

@@ -25,15 +25,36 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _new_version(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_table(df: DataFrame, root: str, name: str, partitions: int | None = None) -> str:
     """Write ``df`` as a new complete version of table ``name`` under ``root``; return its path."""
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}/{version}"
+    path = _new_version(root, name)
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(path)
     return path
 
 
+def publish_bucketed(df: DataFrame, root: str, name: str, key: str) -> str:
+    """Publish like ``publish_table``, with the rows dealt into one file per shuffle partition by ``key``.
+
+    The catalogue knows the version as ``bucketed_name(path)``. Read by that name, it is joined and
+    grouped by ``key`` without a shuffle. Dropping the name leaves the files in place.
+    """
+    path = _new_version(root, name)
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").mode("errorifexists").bucketBy(buckets, key).option(
+        "path", path).saveAsTable(bucketed_name(path))
+    return path
+
+
+def bucketed_name(path: str) -> str:
+    """The catalogue's name of a version written by ``publish_bucketed``."""
+    return "orderlens_" + "_".join(path.split("/")[-2:]).replace("-", "_")
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest complete version of ``name``, or None when there is none."""
     fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}")

@@ -4,7 +4,8 @@ sees the raw and current tables as views."""
 import tempfile
 
 from orderlens.plans import adhoc, jobs, refresh
-from orderlens.operators.model import load_model
+from orderlens.operators.model import Model, load_model
+from orderlens.plans.common import order_totals
 from orderlens.sources.sinks import read_published
 from orderlens.sources.tables import read_raw_tables
 from tests.support import norm_rows
@@ -26,6 +27,20 @@ def test_refresh_publishes_every_report_whole_and_rerun_is_identical(spark, odd_
         assert read_published(spark, f"{root}/checks", check) is not None
 
 
+def test_stored_orders_and_lines_are_joined_without_a_shuffle(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="orderlens-refresh-test-")
+    raw = read_raw_tables(spark, odd_dir)
+    stored = {}
+    for name, df in refresh._current_tables(raw).items():
+        stored[name] = refresh._stored_table(spark, name, refresh._publish_current(df, root, name))
+    sales = order_totals(Model(raw, current=stored).lines).join(stored["sales_orders_current"], "order_id")
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    want = order_totals(load_model(spark, odd_dir).lines).join(
+        load_model(spark, odd_dir).raw_current_orders, "order_id")
+    assert norm_rows(sales.collect()) == norm_rows(want.collect())
+
+
 def test_run_sql_sees_raw_and_current_views(spark, odd_dir):
     model = load_model(spark, odd_dir)
     got = adhoc.run_sql(
