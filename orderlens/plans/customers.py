customer_category_sales: join lines to their orders before products

Symptom: the query shuffled the order lines five times, 527 MB for 0.12 GB of input.
Evidence: lines are dealt out by order_id to drop replays, then went by product_id, by order and category, by order_id again, and by customer and category.
Fix: lines meet their orders where they already are, then take their category and are summed once per customer and category.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1026 -> 678 s, shuffle 5.02 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 573 MB; at 6 GB of input CPU 4424 -> 3230 s, shuffle 33.43 -> 21.55 GB, spill 0.02 -> 0.00 GB, read 5.02 -> 5.02 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 777 -> 718 s, shuffle 4.24 -> 2.28 GB, spill 0.00 -> 0.12 GB, read 0.82 -> 0.82 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1544 -> 2236 MB.

@@ -145,15 +145,16 @@ def most_frequent_customers(m: Model, k: int = 10) -> DataFrame:
 
 
 def customer_category_sales(m: Model) -> DataFrame:
-    """Units and net per customer and product category."""
-    lines = with_measures(m.lines).join(
+    """Units and net per customer and product category.
+
+    Distinct lines are already dealt out by order_id, so they meet their orders before anything
+    deals them out anew.
+    """
+    lines = m.lines.join(m.orders.select("order_id", "customer_id"), "order_id").join(
         product_categories(m.products, m.categories), "product_id"
     )
-    per_order_cat = lines.groupBy("order_id", "category_id", "category_name").agg(
-        F.sum("quantity").alias("quantity"), F.sum("net").alias("net")
-    )
     return (
-        per_order_cat.join(m.orders.select("order_id", "customer_id"), "order_id")
+        with_measures(lines)
         .groupBy("customer_id", "category_id", "category_name")
         .agg(sum_as("quantity", "bigint", "quantity"), sum_as("net", NET_SUM, "net"))
         .join(m.customers.select("customer_id"), "customer_id", "left_semi")
