stream_kpi_totals: write stream state without counting its rows

Symptom: the running totals took 1,279 CPU seconds per GB of order lines, nearly all of it in dropping rows already seen.
Evidence: besides the lookup that finds a repeat, the state store looked up each new row again while writing it, only to report how many rows it holds.
Fix: all streams switch that count off. Their progress then reports 0 as the total of state rows; rows updated are still reported.
Effect: at 1 GB of input CPU 1571 -> 1314 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8092 -> 6170 s, shuffle 7.09 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.24 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1541 -> 1120 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Keeping count of the stored rows, only to report it, looks up every key once more on writing.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -124,9 +124,9 @@ def read_stream(
 
 def _start(writer, paths: StreamPaths, name: str, trigger: dict | None) -> StreamingQuery:
     # State may outgrow the heap, also in a session that was set up elsewhere.
-    SparkSession.active().conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
+    for key, value in RECOMMENDED_CONF.items():
+        if key.startswith("spark.sql.streaming.stateStore."):
+            SparkSession.active().conf.set(key, value)
     return (
         writer.option("checkpointLocation", paths.progress(name))
         .trigger(**(trigger or CATCH_UP))

@@ -242,3 +242,17 @@ def test_churn_alerts_are_raised_noted_and_withdrawn_across_restarts(spark):
     assert (3, "BONAP", d(2023, 3, 30), None, False) in changes
     assert not [c for c in changes if c[0] == 4]
     assert len(changes) == S.read_churn_alert_changes(spark, paths).count()
+
+
+def test_state_store_writes_without_counting_its_rows(spark):
+    # Also in a session whose settings say otherwise.
+    name = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    spark.conf.set(name, "true")
+    source = tempfile.mkdtemp()
+    land_files(source, 1)
+    paths = S.StreamPaths(tempfile.mkdtemp())
+    streams = S.kpi_totals_stream(S.read_stream(spark, source, "order_lines"), paths)
+    for stream in streams:
+        stream.awaitTermination()
+        state = stream.lastProgress.stateOperators[0]
+        assert (state.numRowsUpdated, state.numRowsTotal) == (2, 0)
