@@ -372,7 +372,7 @@ def churn_rows(m: Model, months: int = 6) -> DataFrame:
 
     The latest date is a one-row global aggregate attached to every customer by broadcast.
     """
-    latest = m.orders.agg(F.max("order_date").alias("_latest"))
+    latest = orders_per_customer(m).agg(F.max("last_order_date").alias("_latest"))
     return customer_last_order(m).crossJoin(F.broadcast(latest)).select(
         "customer_id", "company_name", "last_order_date",
         churn_status("last_order_date", "_latest", months).alias("customer_status"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import MONEY_SUM, days_between, ratio_round_half_up
 from orderlens.operators.model import Model
 from orderlens.plans.common import sum_as
+from orderlens.plans.customers import orders_per_customer
 
 
 def shipped_orders(m: Model) -> DataFrame:
@@ -37,7 +38,7 @@ def ordering_customer_count(m: Model) -> DataFrame:
 
 def current_customer_count(m: Model) -> DataFrame:
     """Distinct account customer ids that the current version of an order names."""
-    return _known_customers(m, m.orders.select("customer_id"))
+    return _known_customers(m, orders_per_customer(m).select("customer_id"))
 
 
 def _known_customers(m: Model, ordered: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ from orderlens.functions.measures import MONEY_SUM, NET_SUM, order_year, percent
 from orderlens.operators.model import Model
 from orderlens.operators.ranking import exact_row_number, top_n_per_group
 from orderlens.plans.common import (
-    product_categories, product_totals, sort_desc, sum_as, with_measures,
+    product_categories, sort_desc, sum_as, totals_per_product, with_measures,
 )
 
 
 def _categorised_totals(m: Model) -> DataFrame:
     """Per-product totals of products that have a known category."""
-    return product_totals(m.lines).join(product_categories(m.products, m.categories), "product_id")
+    return totals_per_product(m).join(product_categories(m.products, m.categories), "product_id")
 
 
 def category_totals(m: Model) -> DataFrame:
@@ -36,7 +36,7 @@ def category_totals(m: Model) -> DataFrame:
 
 def category_quantity_share(m: Model) -> DataFrame:
     """Each category's share of all units sold, including lines of unknown products."""
-    per_product = product_totals(m.lines)
+    per_product = totals_per_product(m)
     total = per_product.agg(F.sum("quantity").alias("_all"))
     per_cat = (
         per_product.join(product_categories(m.products, m.categories), "product_id")
@@ -147,7 +147,7 @@ def product_year_sales(m: Model) -> DataFrame:
 def _category_product_units(m: Model) -> DataFrame:
     """Units per (category_id, category_name, product_name); namesakes in a category merge."""
     return (
-        product_totals(m.lines)
+        totals_per_product(m)
         .join(m.products.select("product_id", "product_name", "category_id"), "product_id")
         .join(m.categories.select("category_id", "category_name"), "category_id")
         .groupBy("category_id", "category_name", "product_name")

@@ -3,7 +3,7 @@ sees the raw and current tables as views."""
 
 import tempfile
 
-from orderlens.plans import adhoc, jobs, refresh
+from orderlens.plans import adhoc, customers, jobs, logistics, products, refresh, reports
 from orderlens.operators.model import Model, load_model
 from orderlens.plans.common import order_totals
 from orderlens.sources.sinks import read_published
@@ -54,3 +54,17 @@ def test_run_sql_sees_raw_and_current_views(spark, odd_dir):
     assert got.raw_rows == lines.count()
     assert got.distinct_rows == lines.distinct().count()
     assert got.orders == orders.select("order_id").distinct().count()
+
+
+def test_reports_share_stored_totals_instead_of_reading_lines_again(spark, odd_dir):
+    model = load_model(spark, odd_dir)
+    shared = refresh._with_totals(model, tempfile.mkdtemp(prefix="orderlens-refresh-test-"), 4)
+    for build in (reports.sales_report, products.best_seller_per_category, products.category_totals,
+                  products.category_quantity_share, customers.top_customers):
+        found = build(shared)
+        assert not [f for f in found.inputFiles() if "order_lines" in f], build.__name__
+        assert norm_rows(found.collect()) == norm_rows(build(model).collect()), build.__name__
+    for build in (customers.churn_report, logistics.current_customer_count):
+        found = build(shared)
+        assert not [f for f in found.inputFiles() if "sales_orders" in f], build.__name__
+        assert norm_rows(found.collect()) == norm_rows(build(model).collect()), build.__name__
